@@ -55,7 +55,7 @@ def present(v: Column) -> Column:
 
 def as_map(v: Column) -> Column:
     """An object as MAP<STRING, VARIANT>; NULL for anything else (or JSON null)."""
-    return F.try_cast(v, "map<string,variant>")
+    return v.try_cast("map<string,variant>")
 
 
 def kind_ok(v: Column, kind: str) -> Column:
