@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.cache import cached
 from keyfold.functions.jsonval import as_map
 
 DEFAULT_MAX_DEPTH = 12
@@ -81,17 +82,25 @@ def _compare(a: Column, b: Column) -> Column:
     return F.when(a < b, F.lit(-1)).when(a > b, F.lit(1)).otherwise(F.lit(0))
 
 
-def _keep_last_per_key(df: DataFrame, sorted_col: str, out: str) -> DataFrame:
-    """From an array sorted by flat_key, keep the last element of each flat_key run."""
-    s = F.col(sorted_col)
-    n = F.size(s)
-    kept = F.filter(
-        s,
-        lambda x, i: F.when(i == n - 1, F.lit(True)).otherwise(
-            F.try_element_at(s, i + 2)["flat_key"] != x["flat_key"]
-        ),
+def _keep_last_per_key(df: DataFrame, sorted_col: str, out: str, item_type: str) -> DataFrame:
+    """From an array sorted by flat_key, keep the last element of each flat_key run.
+
+    A fold over the array: each element replaces the accumulator's last element when
+    they share a flat key, else it is appended.  The input is referenced once.
+    """
+
+    def step(acc: Column, x: Column) -> Column:
+        n = F.size(acc)
+        same = (n > 0) & (F.element_at(acc, -1)["flat_key"] == x["flat_key"])
+        return F.when(same, F.concat(F.slice(acc, 1, n - 1), F.array(x))).otherwise(
+            F.concat(acc, F.array(x))
+        )
+
+    fold = cached(
+        ("keep_last", sorted_col, item_type),
+        lambda: F.aggregate(F.col(sorted_col), F.array().cast(item_type), step),
     )
-    return df.withColumn(out, kept)
+    return df.withColumn(out, fold)
 
 
 def with_flat_leaves(df: DataFrame, obj: Column, out: str,
@@ -102,9 +111,14 @@ def with_flat_leaves(df: DataFrame, obj: Column, out: str,
         k = _compare(a["flat_key"], b["flat_key"])
         return F.when(k != 0, k).otherwise(_compare(a["path"], b["path"]))
 
-    tmp = f"__{out}_sorted"
-    df = df.withColumn(tmp, F.array_sort(leaves(obj, max_depth), cmp))
-    return _keep_last_per_key(df, tmp, out).drop(tmp)
+    src, tmp = f"__{out}_src", f"__{out}_sorted"
+    df = df.withColumn(src, obj)
+    sort = cached(
+        ("sorted_leaves", src, max_depth),
+        lambda: F.array_sort(leaves(F.col(src), max_depth), cmp),
+    )
+    df = df.withColumn(tmp, sort)
+    return _keep_last_per_key(df, tmp, out, _LEAF).drop(src, tmp)
 
 
 def with_merged_entries(df: DataFrame, attributes: Column, hours: Column,
@@ -129,24 +143,34 @@ def with_merged_entries(df: DataFrame, attributes: Column, hours: Column,
             ),
         )
 
-    cat = F.array(
-        F.struct(
-            F.lit("categories").alias("flat_key"),
-            F.lit(2).alias("rank"),
-            categories_text.cast("variant").alias("value"),
+    def cat(text: Column) -> Column:
+        return F.array(
+            F.struct(
+                F.lit("categories").alias("flat_key"),
+                F.lit(2).alias("rank"),
+                text.cast("variant").alias("value"),
+            )
         )
-    )
 
     def cmp(x: Column, y: Column) -> Column:
         k = _compare(x["flat_key"], y["flat_key"])
         return F.when(k != 0, k).otherwise(_compare(x["rank"], y["rank"]))
 
-    df = df.withColumn(m, F.array_sort(F.concat(tag(F.col(a), 0), tag(F.col(h), 1), cat), cmp))
-    df = _keep_last_per_key(df, m, m + "_kept")
+    df = df.withColumn(f"__{out}_cats", categories_text)
+    merge = cached(
+        ("merge_sorted", a, h, out),
+        lambda: F.array_sort(
+            F.concat(tag(F.col(a), 0), tag(F.col(h), 1), cat(F.col(f"__{out}_cats"))), cmp
+        ),
+    )
+    df = df.withColumn(m, merge)
+    df = _keep_last_per_key(
+        df, m, m + "_kept", "array<struct<flat_key:string,rank:int,value:variant>>"
+    )
     origins = F.array(*[F.lit(o) for o in ORIGINS])
-    df = df.withColumn(
-        out,
-        F.transform(
+    named = cached(
+        ("merge_named", m),
+        lambda: F.transform(
             F.col(m + "_kept"),
             lambda x: F.struct(
                 x["flat_key"].alias("flat_key"),
@@ -155,11 +179,12 @@ def with_merged_entries(df: DataFrame, attributes: Column, hours: Column,
             ),
         ),
     )
-    return df.drop(a, h, m, m + "_kept")
+    df = df.withColumn(out, named)
+    return df.drop(a, h, m, m + "_kept", f"__{out}_cats")
 
 
 def entries_to_map(entries: Column) -> Column:
     """map<flat_key, VARIANT> from de-duplicated entries."""
-    return F.map_from_arrays(
-        F.transform(entries, lambda x: x["flat_key"]), F.transform(entries, lambda x: x["value"])
+    return F.map_from_entries(
+        F.transform(entries, lambda x: F.struct(x["flat_key"].alias("k"), x["value"].alias("v")))
     )

@@ -22,9 +22,16 @@ _INTEGER = "BIGINT"
 _NUMBER_RE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
-def parse_document(text: Column) -> Column:
-    """struct(doc VARIANT, ok BOOLEAN): ok is true when text is exactly one JSON object."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def wrap_array(text: Column) -> Column:
+    """Strict parse of '[' + text + ']' (NULL when that is not valid JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def single_object(text: Column, wrapped: Column) -> Column:
+    """struct(doc VARIANT, ok BOOLEAN) from a text and its `wrap_array` parse.
+
+    ok is true when the text is exactly one JSON object; doc is that object.
+    """
     first = F.variant_get(wrapped, "$[0]", "variant")
     only_one = F.variant_get(wrapped, "$[1]", "variant").isNull()
     nothing_after = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyfold import specs as S
 from keyfold.functions import jsonval as J
+from keyfold.functions.cache import cached
 from keyfold.functions.ids import uuid_from
 from keyfold.operators.validate import DOC, MERGED_MAP, categories_text
 
@@ -115,6 +116,10 @@ def checkin(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
 
 
 def business(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
+    return df.select(*keep, *cached(("business_columns",), _business_columns))
+
+
+def _business_columns() -> list[Column]:
     s = S.BUSINESS
     promoted = {p.flat_key: p for p in S.PROMOTED + S.DAY_COLUMNS}
     cols = []
@@ -125,7 +130,7 @@ def business(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
             cols.append(categories_text(F.col(DOC)).alias(c))
         else:
             cols.append(_scalar(s, c, t))
-    return df.select(*keep, *cols)
+    return cols
 
 
 NORMALIZERS = {
@@ -137,4 +142,4 @@ NORMALIZERS = {
 def normalize(df: DataFrame, entity: str, keep: Sequence[str] = POSITION) -> DataFrame:
     """Rows of `entity`'s table from checked records of that entity (valid ones only)."""
     rows = df.where((F.col("entity") == entity) & F.col("valid"))
-    return NORMALIZERS[entity](rows, keep)
+    return NORMALIZERS[entity](rows, tuple(keep))

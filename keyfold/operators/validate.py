@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keyfold import specs as S
 from keyfold.functions import jsonval as J
+from keyfold.functions.cache import cached
 from keyfold.functions.flatten import (
     DEFAULT_MAX_DEPTH,
     entries_to_map,
@@ -51,13 +52,20 @@ def _wrong_type(spec: S.EntitySpec) -> Column:
         v = J.member(doc, f)
         conds.append(J.present(v) & ~J.kind_ok(v, kind))
     if spec.name == "business":
-        m = F.col(MERGED_MAP)
-        for p in S.PROMOTED + S.DAY_COLUMNS:
-            v = F.try_element_at(m, F.lit(p.flat_key))
-            conds.append(J.present(v) & ~J.kind_ok(v, p.kind))
+        conds.append(F.exists(F.col(MERGED), _promoted_wrong))
     return _any(conds)
 
 
+def _promoted_wrong(entry: Column) -> Column:
+    """A merged-map entry that is a promoted key holding the wrong JSON kind."""
+    v = entry["value"]
+    wrong = F.lit(False)
+    for p in S.PROMOTED + S.DAY_COLUMNS:
+        wrong = F.when(entry["flat_key"] == p.flat_key, J.present(v) & ~J.kind_ok(v, p.kind)) \
+            .otherwise(wrong)
+    return wrong
+
+
 def categories_text(doc: Column) -> Column:
     """Business categories joined with ',' in order ('' when absent, null or empty)."""
     cats = F.try_variant_get(J.member(doc, "categories"), "$", "array<string>")
@@ -67,10 +75,11 @@ def categories_text(doc: Column) -> Column:
 def parse(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
           max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Add the parsed document, and for businesses the merged attribute entries."""
-    parsed = df.withColumn("_parsed", J.parse_document(F.col(json_col)))
+    parsed = df.withColumn("_wrapped", J.wrap_array(F.col(json_col)))
+    parsed = parsed.withColumn("_parsed", J.single_object(F.col(json_col), F.col("_wrapped")))
     parsed = parsed.withColumn(DOC, F.col("_parsed.doc")).withColumn(
         "_single_object", F.col("_parsed.ok")
-    ).drop("_parsed")
+    ).drop("_parsed", "_wrapped")
     is_business = F.col(entity_col) == "business"
     doc = F.col(DOC)
     parsed = with_merged_entries(
@@ -83,11 +92,15 @@ def parse(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
     )
     return parsed.withColumn(
         MERGED, F.when(is_business, F.col(MERGED))
-    ).withColumn(MERGED_MAP, entries_to_map(F.col(MERGED)))
+    ).withColumn(MERGED_MAP, cached(("merged_map", MERGED), lambda: entries_to_map(F.col(MERGED))))
 
 
 def reason(entity_col: str = "entity") -> Column:
     """The refusal reason of a parsed record, NULL when it is valid."""
+    return cached(("reason", entity_col), lambda: _reason(entity_col))
+
+
+def _reason(entity_col: str) -> Column:
     ent = F.col(entity_col)
     missing = F.lit(False)
     wrong = F.lit(False)
@@ -113,6 +126,9 @@ def check(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     out = parse(df, json_col, entity_col, max_depth).withColumn("reason", reason(entity_col))
     out = out.withColumn("valid", F.col("reason").isNull())
+    # Results leave through a generator: filters on `valid` or `reason` then stay above
+    # it instead of being inlined into (and multiplying) the parse expressions below.
+    out = out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
     if on_error == "fail":
         out = out.withColumn(
             "valid",
