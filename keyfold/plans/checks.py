@@ -130,28 +130,37 @@ def largest(tables: Mapping[str, DataFrame], n: int = TOP_PARTITIONS) -> DataFra
     return _each(tables, build)
 
 
-# --- jobs over the final tables of the load sequence -----------------------------------
+# --- jobs over the tables written by the load job ---------------------------------------
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from keyfold.plans.job import load_all
+
+    store, _ = load_all(spark, data_dir)
+    store.require_tables()
+    return store.tables()
 
 
 def table_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preview(L.final_tables(spark, data_dir))
+    """The first rows of each stored table in key order (fails if a table is missing)."""
+    return preview(_loaded(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return id_counts(L.final_tables(spark, data_dir))
+    return id_counts(_loaded(spark, data_dir))
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_stats(L.final_tables(spark, data_dir))
+    return size_stats(_loaded(spark, data_dir))
 
 
 def approx_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_estimates(L.final_tables(spark, data_dir))
+    return key_estimates(_loaded(spark, data_dir))
 
 
 def partition_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_quantiles(L.final_tables(spark, data_dir))
+    return size_quantiles(_loaded(spark, data_dir))
 
 
 def largest_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return largest(L.final_tables(spark, data_dir))
+    return largest(_loaded(spark, data_dir))

@@ -32,9 +32,15 @@ def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_records(table(spark, data_dir, "dump_lines"))
 
 
-def checked_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the six entities, parsed and checked (adds reason and valid)."""
-    recs = dump_records(spark, data_dir).where(is_known_entity(F.col("entity")))
+def checked_dump(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
+    """Records of the six entities (or of one), parsed and checked (adds reason, valid).
+
+    Choosing the entity before the check keeps each entity's job from parsing the
+    records of the other five."""
+    recs = dump_records(spark, data_dir)
+    recs = recs.where(F.col("entity") == entity) if entity else recs.where(
+        is_known_entity(F.col("entity"))
+    )
     return check(recs)
 
 
@@ -55,13 +61,17 @@ def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check(routed_feed(spark, data_dir), json_col="payload")
+def checked_feed(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
+    routed = routed_feed(spark, data_dir)
+    if entity:
+        routed = routed.where(F.col("entity") == entity)
+    return check(routed, json_col="payload")
 
 
 def feed_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Normalised rows of the feed's valid records of one entity, with stream position."""
-    return N.normalize(checked_feed(spark, data_dir), entity, keep=("seq_no", "arrived_at"))
+    return N.normalize(checked_feed(spark, data_dir, entity), entity,
+                       keep=("seq_no", "arrived_at"))
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Normalised rows of every valid dump record of one entity, each member read once."""
-    return N.normalize(checked_dump(spark, data_dir), entity)
+    return N.normalize(checked_dump(spark, data_dir, entity), entity)
 
 
 def loaded_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

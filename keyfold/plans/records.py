@@ -116,7 +116,7 @@ def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip records parsed into their declared typed fields, before any default."""
-    tips = I.checked_dump(spark, data_dir).where(F.col("entity") == "tip")
+    tips = I.checked_dump(spark, data_dir, "tip")
     ok = F.col("valid")
 
     def field(name: str, t: str):
@@ -209,9 +209,7 @@ def unexpected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return I.checked_dump(spark, data_dir).where(
-        (F.col("entity") == entity) & F.col("valid")
-    )
+    return I.checked_dump(spark, data_dir, entity).where(F.col("valid"))
 
 
 def join_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,12 +270,11 @@ def explode_nested_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generated id of every normalised tip and check-in row."""
-    checked = I.checked_dump(spark, data_dir)
-    tips = N.normalize(checked, "tip").select(
+    tips = N.normalize(I.checked_dump(spark, data_dir, "tip"), "tip").select(
         *POSITION, F.lit("tip").alias("entity"), F.lit("").alias("day"),
         F.lit("").alias("hour"), F.col("tip_id").alias("surrogate"),
     )
-    checkins = N.normalize(checked, "checkin").select(
+    checkins = N.normalize(I.checked_dump(spark, data_dir, "checkin"), "checkin").select(
         *POSITION, F.lit("checkin").alias("entity"), "day", "hour",
         F.col("checkin_id").alias("surrogate"),
     )
@@ -303,11 +300,10 @@ normalize_business = _normalized("business")
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per defaulted output column: valid records that received the sentinel."""
-    checked = I.checked_dump(spark, data_dir)
     frames = []
     for entity in ("tip", "user", "business"):
         s = S.SPECS[entity]
-        rows = checked.where((F.col("entity") == entity) & F.col("valid"))
+        rows = I.checked_dump(spark, data_dir, entity).where(F.col("valid"))
         out = N.NORMALIZERS[entity](rows, keep=[DOC, "_merged_map"])
         sums = []
         for c, t in s.columns:

@@ -99,13 +99,17 @@ class TableStore:
 
     # --- reads -----------------------------------------------------------------------
 
-    def log(self, table: str) -> DataFrame:
-        """Committed rows of the current epoch, with their ordering columns."""
+    def log(self, table: str, as_of_load: int | None = None) -> DataFrame:
+        """Committed rows of the current epoch, with their ordering columns.
+
+        as_of_load reads the table as it stood after that load number."""
         try:
             raw = self.spark.read.format(self.fmt).load(self._path(table))
         except AnalysisException:
             return self._empty(table)
         j = self.journal()
+        if as_of_load is not None:
+            j = j.where(F.col("_load") <= as_of_load)
         epoch = j.agg(F.max("_epoch").alias("_cur"))
         live = (
             j.where(F.col("kind") == "load")
@@ -121,10 +125,10 @@ class TableStore:
                 "_attempt string"
         )
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, as_of_load: int | None = None) -> DataFrame:
         """The table as users see it: the last row of every primary key."""
         spec = S.SPECS[table]
-        latest = latest_per_key(self.log(table), spec.key, ORDER)
+        latest = latest_per_key(self.log(table, as_of_load), spec.key, ORDER)
         return latest.select(*spec.column_names)
 
     def read_with_order(self, table: str) -> DataFrame:
@@ -147,6 +151,41 @@ class TableStore:
         )
         return raw.join(live, ["_epoch", "_load", "_attempt"], "left_semi")
 
+    def save_report(self, load_id: int, rows: list[tuple]) -> None:
+        """Keep a run's report rows, so a restarted job can skip the finished run."""
+        df = self.spark.createDataFrame(
+            rows, "load_id bigint, table_name string, status string, read bigint, "
+                  "bad bigint, rows_after bigint",
+        )
+        df.coalesce(1).write.mode("append").format(self.fmt).save(self._path("_reports"))
+
+    def reports(self, load_id: int) -> list | None:
+        """The saved report rows of a finished run, or None."""
+        try:
+            df = self.spark.read.format(self.fmt).load(self._path("_reports"))
+        except AnalysisException:
+            return None
+        rows = (
+            df.where(F.col("load_id") == load_id)
+            .dropDuplicates(["table_name"])
+            .collect()
+        )
+        if len(rows) < len(S.ENTITIES):
+            return None
+        order = {e: i for i, e in enumerate(S.ENTITIES)}
+        return [tuple(r) for r in sorted(rows, key=lambda r: order[r["table_name"]])]
+
+    def require_tables(self) -> None:
+        """Fail unless all six tables exist in the store."""
+        missing = []
+        for t in S.ENTITIES:
+            try:
+                self.spark.read.format(self.fmt).load(self._path(t)).schema
+            except AnalysisException:
+                missing.append(t)
+        if missing:
+            raise RuntimeError(f"tables missing from {self.root}: {', '.join(missing)}")
+
     def describe(self) -> DataFrame:
         """Name and column definition of each of the six tables."""
         rows = [(t, ", ".join(f"{c} {ty}" for c, ty in S.SPECS[t].columns),
