@@ -156,3 +156,14 @@ def _load_report(spark: SparkSession, data_dir: str, records: DataFrame) -> Data
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job's per-run report computed from the dump's records."""
     return _load_report(spark, data_dir, I.checked_dump(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) for tests of the jobs above --------------------------------
+
+# Load requests that cannot run: an empty path, or an archive no listing names.
+REFUSED_LOAD_RUNS_SQL = r"""
+SELECT load_id, archive, CAST(started_at AS TIMESTAMP) AS started_at,
+       CASE WHEN archive = '' THEN 'empty_path' ELSE 'missing_archive' END AS reason
+FROM load_runs
+WHERE archive = '' OR archive NOT IN (SELECT archive FROM dump_members)
+"""

@@ -329,3 +329,28 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
             ).select("entity", "_d.column_name", F.col("_d.defaulted").cast("bigint").alias("defaulted"))
         )
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# --- reference SQL (DuckDB) for tests of the jobs above --------------------------------
+
+# Entity of every archive member: base name less one trailing '.json', case kept.
+ENTITY_FROM_PATH_SQL = r"""
+SELECT archive, member_no, member, kind,
+       regexp_replace(regexp_extract(member, '[^/]*$'), '\.json$', '') AS entity,
+       regexp_replace(regexp_extract(member, '[^/]*$'), '\.json$', '')
+           IN ('business', 'user', 'review', 'tip', 'checkin', 'photos') AS known
+FROM dump_members
+"""
+
+# '}'+LF and '}'+CR+LF line ends per file member (zero for empty members).
+RECORD_COUNT_SQL = r"""
+SELECT m.archive, m.member_no, m.member,
+       CAST(COUNT(l.text) FILTER (WHERE suffix(l.text, '}' || chr(10))) AS BIGINT)
+           AS lf_records,
+       CAST(COUNT(l.text) FILTER (WHERE suffix(l.text, '}' || chr(13) || chr(10))) AS BIGINT)
+           AS crlf_records
+FROM dump_members m
+LEFT JOIN dump_lines l ON l.archive = m.archive AND l.member_no = m.member_no
+WHERE m.kind = 'file'
+GROUP BY m.archive, m.member_no, m.member
+"""
