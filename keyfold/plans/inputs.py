@@ -10,6 +10,9 @@ The inputs are Parquet tables in one folder:
 
 from __future__ import annotations
 
+import functools
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,28 @@ from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
 from keyfold.sources.framing import split_records
 
+_BUILT: dict[tuple, DataFrame] = {}
+
+
+def reused(fn):
+    """Build a derived DataFrame once per session, input folder and arguments.
+
+    The input tables are read-only, so the plan (not its data) can be shared by every
+    job of the application; building large plans is itself costly on the driver.
+    """
+
+    @functools.wraps(fn)
+    def wrapper(spark: SparkSession, data_dir: str, *args):
+        key = (fn.__name__, id(spark), os.path.abspath(data_dir), args)
+        df = _BUILT.get(key)
+        if df is None:
+            df = fn(spark, data_dir, *args)
+            _BUILT[key] = df
+        return df
+
+    return wrapper
+
+
 REFUSED_EMPTY = "refused_empty_path"
 MISSING = "missing_archive"
 LOADED = "loaded"
@@ -27,11 +52,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+@reused
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every archive member (known entities or not)."""
     return split_records(table(spark, data_dir, "dump_lines"))
 
 
+@reused
 def checked_dump(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
     """Records of the six entities (or of one), parsed and checked (adds reason, valid).
 
@@ -44,6 +71,7 @@ def checked_dump(spark: SparkSession, data_dir: str, entity: str | None = None)
     return check(recs)
 
 
+@reused
 def untagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line split into tag and payload (NULL for a line without a colon)."""
     feed = table(spark, data_dir, "feed_lines")
@@ -52,6 +80,7 @@ def untagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("seq_no", "arrived_at", "line", "_t.tag", "_t.payload")
 
 
+@reused
 def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines whose tag names one of the six entities exactly."""
     return (
@@ -61,6 +90,7 @@ def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@reused
 def checked_feed(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
     routed = routed_feed(spark, data_dir)
     if entity:
@@ -68,12 +98,14 @@ def checked_feed(spark: SparkSession, data_dir: str, entity: str | None = None)
     return check(routed, json_col="payload")
 
 
+@reused
 def feed_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Normalised rows of the feed's valid records of one entity, with stream position."""
     return N.normalize(checked_feed(spark, data_dir, entity), entity,
                        keep=("seq_no", "arrived_at"))
 
 
+@reused
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load requests in run order with their fate.
 
@@ -104,11 +136,13 @@ def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.withColumn("final_epoch", F.max("epoch").over(Window.partitionBy()))
 
 
+@reused
 def entity_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Normalised rows of every valid dump record of one entity, each member read once."""
     return N.normalize(checked_dump(spark, data_dir, entity), entity)
 
 
+@reused
 def loaded_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Rows as every loading run writes them: one copy per run that loads the archive.
 

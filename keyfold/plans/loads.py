@@ -21,12 +21,14 @@ from keyfold.plans import inputs as I
 ORDER = ("seq", "member_no", "record_no")
 
 
+@I.reused
 def surviving_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Rows that survive all loads, with their load and position columns."""
     rows = I.loaded_rows(spark, data_dir, entity).where(F.col("epoch") == F.col("final_epoch"))
     return latest_per_key(rows, S.SPECS[entity].key, ORDER)
 
 
+@I.reused
 def final_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Final content of one table: table columns only, one row per primary key."""
     return surviving_rows(spark, data_dir, entity).select(*S.SPECS[entity].column_names)

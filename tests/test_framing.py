@@ -1,6 +1,7 @@
 """Record framing over lines, against a plain restatement of the rule."""
 
 import duckdb
+import pytest
 from brute import frame, entity_of
 
 from keyfold.sources.framing import split_records
@@ -62,11 +63,13 @@ def test_split_across_tiny_blocks(spark):
     assert _got(split_records(lines, block_lines=1)) == _expected(MEMBERS)
 
 
-def test_split_whole_table(spark, small_dir):
-    lines = spark.read.parquet(f"{small_dir}/dump_lines.parquet")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_split_whole_table(spark, data_root, folder):
+    path = f"{data_root}/{folder}/dump_lines.parquet"
+    lines = spark.read.parquet(path)
     df = duckdb.sql(
         f"select archive, member_no, member, line_no, text from "
-        f"'{small_dir}/dump_lines.parquet' order by archive, member_no, line_no"
+        f"'{path}' order by archive, member_no, line_no"
     ).df()
     members = {}
     for (a, m, name), g in df.groupby(["archive", "member_no", "member"], sort=True):
