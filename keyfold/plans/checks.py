@@ -138,7 +138,11 @@ def _loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
     store, _ = load_all(spark, data_dir)
     store.require_tables()
-    return store.tables()
+    names = store.register_views()
+    missing = [n for n in names if not spark.catalog.tableExists(n)]
+    if missing:
+        raise RuntimeError(f"tables not in the catalog: {missing}")
+    return {n: spark.table(n) for n in names}
 
 
 def table_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,6 +175,16 @@ class TableStore:
         order = {e: i for i, e in enumerate(S.ENTITIES)}
         return [tuple(r) for r in sorted(rows, key=lambda r: order[r["table_name"]])]
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the six tables in the session catalog as temporary views (latest row
+        per key), so that SQL users query them by name."""
+        names = []
+        for t in S.ENTITIES:
+            name = f"{prefix}{t}"
+            self.read(t).createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
     def require_tables(self) -> None:
         """Fail unless all six tables exist in the store."""
         missing = []
