@@ -89,6 +89,16 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
     return counts
 
 
+def table_sizes(store: TableStore) -> dict[str, int]:
+    """Row counts of the six tables, computed in one job."""
+    counts = None
+    for e in S.ENTITIES:
+        c = store.read(e).agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("t"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    found = {r["t"]: int(r["n"]) for r in counts.collect()}
+    return {e: found.get(e, 0) for e in S.ENTITIES}
+
+
 def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
               known_archives: DataFrame, read_archive: Callable[[str], DataFrame],
               on_error: str = "quarantine") -> DataFrame:
@@ -119,7 +129,7 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
             status = "loaded"
         except RefusedLoad as refused:
             status = refused.status
-        sizes = {e: store.read(e).count() for e in S.ENTITIES}
+        sizes = table_sizes(store)
         rows = [
             (load_id, e, status, *(counts.get(e, (0, 0)) if status == "loaded" else (0, 0)),
              sizes[e])

@@ -160,7 +160,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_report(spark, data_dir, I.checked_dump(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) for tests of the jobs above --------------------------------
+# --- expected-result SQL (DuckDB) for tests of the jobs above-----------------------------
 
 # Load requests that cannot run: an empty path, or an archive no listing names.
 REFUSED_LOAD_RUNS_SQL = r"""

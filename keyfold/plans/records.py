@@ -42,7 +42,8 @@ def record_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete-record counts per file member, as the original framing counts them."""
+    """Per file member: records ended by "}" plus LF, and by "}" plus CR LF (an
+    unfinished tail counts in neither)."""
     files = I.table(spark, data_dir, "dump_members").where(F.col("kind") == "file")
     counts = terminator_counts(I.table(spark, data_dir, "dump_lines"))
     return files.join(counts, MEMBER, "left").select(
@@ -331,7 +332,7 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-# --- reference SQL (DuckDB) for tests of the jobs above --------------------------------
+# --- expected-result SQL (DuckDB) for tests of the jobs above-----------------------------
 
 # Entity of every archive member: base name less one trailing '.json', case kept.
 ENTITY_FROM_PATH_SQL = r"""

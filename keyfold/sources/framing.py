@@ -159,7 +159,7 @@ def split_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
 
 
 def terminator_counts(lines: DataFrame) -> DataFrame:
-    """Per member: '}'+LF and '}'+CR+LF occurrences, as the original framing counts them."""
+    """Per member: occurrences of "}" followed by LF, and of "}" followed by CR LF."""
     return lines.groupBy(*MEMBER).agg(
         F.count_if(F.col("text").rlike(r"\}\n$")).alias("lf_records"),
         F.count_if(F.col("text").rlike(r"\}\r\n$")).alias("crlf_records"),
