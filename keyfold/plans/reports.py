@@ -254,3 +254,22 @@ def reload_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
             F.coalesce(F.sum("ch"), F.lit(0)).cast("bigint").alias("changed_rows"),
         ))
     return reduce(lambda x, y: x.unionByName(y), frames)
+
+
+def business_rating_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and city of the loaded business table: businesses, how many are open,
+    the mean star rating and the total review count.
+
+    Sentinels are masked first: a NaN rating or a -1 count means "not given" and is
+    left out rather than averaged or summed; 'None' cities stay a group of their own.
+    """
+    biz = L.final_table(spark, data_dir, "business")
+    stars = F.when(~F.isnan("stars"), F.col("stars"))
+    reviews = F.when(F.col("review_count") >= 0, F.col("review_count"))
+    return biz.groupBy("state", "city").agg(
+        F.count_distinct("business_id").alias("businesses"),
+        F.count_distinct(F.when(F.col("is_open") == 1, F.col("business_id"))).alias("open"),
+        F.avg(stars).alias("mean_stars"),
+        F.count(stars).alias("rated"),
+        F.coalesce(F.sum(reviews), F.lit(0)).cast("bigint").alias("reviews"),
+    )
