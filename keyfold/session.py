@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +14,17 @@ def work_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage tables write below it, never to a machine-local
     temporary folder, so that the files survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        # A local session without a shared folder: one process is the whole cluster,
+        # so a fresh scratch folder of this run serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
