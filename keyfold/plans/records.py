@@ -355,3 +355,74 @@ LEFT JOIN dump_lines l ON l.archive = m.archive AND l.member_no = m.member_no
 WHERE m.kind = 'file'
 GROUP BY m.archive, m.member_no, m.member
 """
+
+# Records of every member: the member text (lines joined in line_no order) cut after
+# each '}' followed by LF or CR LF (terminator dropped), pieces trimmed of
+# U+0000-U+0020, empty ones dropped, numbered from 1.  U+E000 marks the cuts.
+RECORDS_CTE = r"""
+WITH members AS (
+    SELECT archive, member_no, any_value(member) AS member,
+           string_agg(text, '' ORDER BY line_no) AS body
+    FROM dump_lines GROUP BY archive, member_no
+), cut AS (
+    SELECT archive, member_no, member,
+           string_split(regexp_replace(body, '\}\r?\n', '}' || chr(57344), 'g'),
+                        chr(57344)) AS parts
+    FROM members
+), pieces AS (
+    SELECT archive, member_no, member, unnest(parts) AS raw,
+           unnest(range(1, len(parts) + 1)) AS idx, len(parts) AS n
+    FROM cut
+), kept AS (
+    SELECT archive, member_no, member, idx < n AS complete,
+           regexp_replace(raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS json, idx
+    FROM pieces
+), records AS (
+    SELECT archive, member_no, member,
+           CAST(row_number() OVER (PARTITION BY archive, member_no ORDER BY idx) AS BIGINT)
+               AS record_no,
+           regexp_replace(regexp_extract(member, '[^/]*$'), '\.json$', '') AS entity,
+           json, complete, strpos(json, chr(10)) > 0 AS spans_lines
+    FROM kept WHERE json <> ''
+)
+"""
+
+JSONL_SCAN_SQL = RECORDS_CTE + """
+SELECT archive, member_no, member, record_no, entity, json FROM records
+"""
+
+RECORD_SPLIT_SQL = RECORDS_CTE + """
+SELECT archive, member_no, record_no, json AS piece, complete, spans_lines FROM records
+"""
+
+MEMBER_INVENTORY_SQL = RECORDS_CTE + r"""
+SELECT m.archive, m.member_no, m.member, m.kind,
+       regexp_replace(regexp_extract(m.member, '[^/]*$'), '\.json$', '') AS entity,
+       regexp_replace(regexp_extract(m.member, '[^/]*$'), '\.json$', '')
+           IN ('business', 'user', 'review', 'tip', 'checkin', 'photos') AS known,
+       CAST(m.size_bytes AS BIGINT) AS size_bytes,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS lines,
+       CAST(COALESCE(r.n, 0) AS BIGINT) AS records
+FROM dump_members m
+LEFT JOIN (SELECT archive, member_no, COUNT(*) AS n FROM dump_lines
+           GROUP BY archive, member_no) l USING (archive, member_no)
+LEFT JOIN (SELECT archive, member_no, COUNT(*) AS n FROM records
+           GROUP BY archive, member_no) r USING (archive, member_no)
+"""
+
+FRAMING_ANOMALIES_SQL = RECORDS_CTE + r"""
+SELECT l.archive, l.member_no,
+       CAST(COUNT(*) FILTER (WHERE suffix(l.text, chr(13) || chr(10))) AS BIGINT) AS crlf_lines,
+       CAST(COUNT(*) FILTER (WHERE regexp_matches(l.text, '^[\x00-\x20]*$')) AS BIGINT)
+           AS blank_lines,
+       NOT suffix(arg_max(l.text, l.line_no), chr(10)) AS unterminated_last,
+       COALESCE(any_value(r.unfinished_tail), false) AS unfinished_tail,
+       CAST(COALESCE(any_value(r.broken), 0) AS BIGINT) AS broken_records
+FROM dump_lines l
+LEFT JOIN (SELECT archive, member_no,
+                  arg_max(NOT complete AND NOT suffix(json, '}'), record_no) AS unfinished_tail,
+                  COUNT(*) FILTER (WHERE spans_lines) AS broken
+           FROM records GROUP BY archive, member_no) r
+       ON r.archive = l.archive AND r.member_no = l.member_no
+GROUP BY l.archive, l.member_no
+"""
