@@ -11,6 +11,7 @@ The inputs are Parquet tables in one folder:
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import is_known_entity, untag
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
+from keyfold.session import materialized
 from keyfold.sources.framing import split_records
 
 _BUILT: dict[tuple, DataFrame] = {}
@@ -52,23 +54,51 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+RECORDS_SCHEMA = (
+    "archive string, member_no int, member string, record_no bigint, entity string, "
+    "json string, complete boolean, spans_lines boolean"
+)
+
+
+def input_key(data_dir: str, *names: str) -> str:
+    """A name that changes when the named input tables change (path, size, time)."""
+    parts = [os.path.abspath(data_dir)]
+    for n in names:
+        f = os.path.join(data_dir, f"{n}.parquet")
+        if os.path.exists(f):
+            st = os.stat(f)
+            parts.append(f"{n}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 @reused
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every archive member (known entities or not)."""
-    return split_records(table(spark, data_dir, "dump_lines"))
+    """Every record of every archive member (known entities or not).
+
+    Framing shuffles the lines several times, so its result is written once per input
+    as a derived table (sorted by entity, so an entity filter skips row groups) and
+    every later job reads that table."""
+    return materialized(
+        spark, split_records(table(spark, data_dir, "dump_lines")),
+        f"records-{input_key(data_dir, 'dump_lines')}", RECORDS_SCHEMA,
+        sort_by=("entity", "archive", "member_no", "record_no"),
+    )
 
 
 @reused
 def checked_dump(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
     """Records of the six entities (or of one), parsed and checked (adds reason, valid).
 
-    Choosing the entity before the check keeps each entity's job from parsing the
-    records of the other five."""
-    recs = dump_records(spark, data_dir)
-    recs = recs.where(F.col("entity") == entity) if entity else recs.where(
-        is_known_entity(F.col("entity"))
+    The checked records of all six entities are written once per input as a derived
+    table sorted by entity; a job about one entity reads only that entity's row groups.
+    """
+    checked = materialized(
+        spark,
+        check(dump_records(spark, data_dir).where(is_known_entity(F.col("entity")))),
+        f"checked-{input_key(data_dir, 'dump_lines')}",
+        sort_by=("entity", "archive", "member_no", "record_no"),
     )
-    return check(recs)
+    return checked.where(F.col("entity") == entity) if entity else checked
 
 
 @reused
@@ -92,10 +122,13 @@ def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @reused
 def checked_feed(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
-    routed = routed_feed(spark, data_dir)
-    if entity:
-        routed = routed.where(F.col("entity") == entity)
-    return check(routed, json_col="payload")
+    """Routed feed lines, parsed and checked, written once per input like the dump's."""
+    checked = materialized(
+        spark, check(routed_feed(spark, data_dir), json_col="payload"),
+        f"checked-feed-{input_key(data_dir, 'feed_lines')}",
+        sort_by=("entity", "seq_no"),
+    )
+    return checked.where(F.col("entity") == entity) if entity else checked
 
 
 @reused

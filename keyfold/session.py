@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -55,3 +55,36 @@ def local_session(cores: int = 8, app: str = "keyfold", checkpoint_dir: str | No
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def materialized(spark: SparkSession, df: DataFrame, name: str, schema: str | None = None,
+                 sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write `df` once as a Parquet table named `name` below the shared work root and
+    read it back; later calls (and other jobs) read the written table.
+
+    The table is written to a fresh folder and renamed into place, so a job that dies
+    half-way leaves nothing a reader would take for the table.  Writing cuts the plan's
+    lineage: a lost executor recomputes from the written files, not from the raw input.
+    """
+    path = f"{work_root(spark)}/{name}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("errorifexists").parquet(tmp)
+        fs, src = _fs(spark, tmp)
+        _, dst = _fs(spark, path)
+        if not fs.rename(src, dst) and not exists(spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"could not publish {path}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
