@@ -55,7 +55,12 @@ def ordered_requests(load_runs: DataFrame) -> list:
 
 def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoch: int,
              records: DataFrame, on_error: str = "quarantine") -> dict:
-    """Load one archive's records into the store and commit; returns per-table counts."""
+    """Load one archive's records into the store and commit; returns per-table counts.
+
+    The archive is read once: its records are kept (memory, then disk) for the run, and
+    the checked records of the six entities likewise, while the six tables, the
+    quarantine and the unknown-entity counts are written from them."""
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     checked = check(records.where(is_known_entity(F.col("entity"))), on_error=on_error)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     attempt = store.new_attempt()
@@ -86,6 +91,7 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
                      "load", "loaded")
     finally:
         checked.unpersist()
+        records.unpersist()
     return counts
 
 
@@ -154,14 +160,14 @@ def store_for(spark: SparkSession, data_dir: str, name: str = "loads") -> TableS
 
 
 def dump_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    """Records of one archive as extracted lines (dump_lines), read with the archive
-    filter pushed into the Parquet scan."""
+    """Records of one archive from the extracted lines (dump_lines): the input's framed
+    records table, read with the archive filter pushed into the Parquet scan."""
     from keyfold.plans import inputs as I
-    from keyfold.sources.framing import split_records
 
     def read(archive: str) -> DataFrame:
-        lines = I.table(spark, data_dir, "dump_lines").where(F.col("archive") == archive)
-        return split_records(lines)
+        return I.dump_records(spark, data_dir).where(F.col("archive") == archive).select(
+            "archive", "member_no", "member", "record_no", "entity", "json"
+        )
 
     return read
 
