@@ -114,15 +114,15 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
     member, record_no, entity, json); `known_archives` lists the archives that exist.
     """
     known = {r["archive"] for r in known_archives.select("archive").distinct().collect()}
+    finished = store.all_reports()
     report = []
     for request in ordered_requests(load_runs):
         load_id = int(request["load_id"])
         archive = request["archive"]
-        epoch, last_load = store.state()
-        done = store.reports(load_id)
-        if done is not None:
-            report.extend(done)
+        if load_id in finished:
+            report.extend(finished[load_id])
             continue
+        epoch, last_load = store.state()
         counts: dict = {}
         try:
             if archive == "":

@@ -18,10 +18,12 @@ from keyfold.sources.framing import split_records
 
 
 def extracted_lines(spark: SparkSession, root: str, manifest: DataFrame | None = None,
-                    ) -> DataFrame:
+                    archive: str | None = None) -> DataFrame:
     """Physical lines (archive, member_no, member, line_no, text with '\\n') of every
-    file below root.  member_no comes from `manifest` (archive, member_no, member) when
-    given, else from the members' order by path within their archive."""
+    file below root.  With `archive`, root is that one archive's folder; otherwise each
+    folder directly below root is an archive.  member_no comes from `manifest`
+    (archive, member_no, member) when given, else from the members' order by path
+    within their archive."""
     base = root.rstrip("/")
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(base)
@@ -29,9 +31,14 @@ def extracted_lines(spark: SparkSession, root: str, manifest: DataFrame | None =
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
     rel = F.substring(path, len(base.replace("file://", "").replace("file:", "")) + 2,
                       1 << 30)
+    if archive is None:
+        arc = F.substring_index(rel, "/", 1)
+        member = F.regexp_extract(rel, r"^[^/]*/(.*)$", 1)
+    else:
+        arc, member = F.lit(archive), rel
     lines = raw.select(
-        F.substring_index(rel, "/", 1).alias("archive"),
-        F.regexp_extract(rel, r"^[^/]*/(.*)$", 1).alias("member"),
+        arc.alias("archive"),
+        member.alias("member"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("mono"),
         F.concat(F.col("value"), F.lit("\n")).alias("text"),
@@ -65,7 +72,7 @@ def extracted_lines(spark: SparkSession, root: str, manifest: DataFrame | None =
     )
 
 
-def read_extracted(spark: SparkSession, root: str, manifest: DataFrame | None = None
-                   ) -> DataFrame:
+def read_extracted(spark: SparkSession, root: str, manifest: DataFrame | None = None,
+                   archive: str | None = None) -> DataFrame:
     """Records of every extracted member below root, as from the archives."""
-    return split_records(extracted_lines(spark, root, manifest))
+    return split_records(extracted_lines(spark, root, manifest, archive))

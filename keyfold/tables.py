@@ -159,6 +159,21 @@ class TableStore:
         )
         df.coalesce(1).write.mode("append").format(self.fmt).save(self._path("_reports"))
 
+    def all_reports(self) -> dict[int, list]:
+        """Saved report rows of every finished run, by load id (one read)."""
+        try:
+            df = self.spark.read.format(self.fmt).load(self._path("_reports"))
+        except AnalysisException:
+            return {}
+        order = {e: i for i, e in enumerate(S.ENTITIES)}
+        runs: dict[int, dict] = {}
+        for r in df.collect():
+            runs.setdefault(int(r["load_id"]), {})[r["table_name"]] = tuple(r)
+        return {
+            k: [v[e] for e in sorted(v, key=order.get)]
+            for k, v in runs.items() if len(v) == len(S.ENTITIES)
+        }
+
     def reports(self, load_id: int) -> list | None:
         """The saved report rows of a finished run, or None."""
         try:
