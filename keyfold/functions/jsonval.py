@@ -103,15 +103,6 @@ def kind_ok(v: Column, kind: str) -> Column:
     raise ValueError(f"unknown kind {kind}")
 
 
-def typed(v: Column, kind: str) -> Column:
-    """Cast a checked VARIANT value to its Spark type (JSON null gives SQL NULL)."""
-    spark_type = {
-        S.STRING: "string", S.BOOLEAN: "boolean", S.BIGINT: "bigint", S.DOUBLE: "double",
-        S.STRING_ARRAY: "array<string>", S.BIGINT_ARRAY: "array<bigint>",
-        S.NESTED_COUNTS: "map<string,map<string,bigint>>",
-    }[kind]
-    return F.variant_get(v, "$", spark_type)
-
 
 def to_json_text(v: Column) -> Column:
     """Compact JSON text of a VARIANT value ('null' for JSON null)."""

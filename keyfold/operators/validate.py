@@ -139,7 +139,3 @@ def check(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
             ),
         )
     return out
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(DOC, MERGED, MERGED_MAP, "_single_object")

@@ -3,7 +3,6 @@
 import math
 import re
 
-from pyspark.sql import functions as F
 
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
@@ -117,4 +116,3 @@ def test_normalizers_need_no_shuffle(spark):
     )
     plan = N.normalize(check(df), "user")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
-    assert F is not None
