@@ -96,10 +96,15 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
 
 
 def table_sizes(store: TableStore) -> dict[str, int]:
-    """Row counts of the six tables, computed in one job."""
+    """Row counts of the six tables, computed in one job.
+
+    A table holds one row per primary key of its current epoch's committed rows, so its
+    size is the number of distinct keys in the log: an aggregate, with no need to pick
+    the winning rows."""
     counts = None
     for e in S.ENTITIES:
-        c = store.read(e).agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("t"), "n")
+        keys = store.log(e).select(*S.SPECS[e].key).distinct()
+        c = keys.agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("t"), "n")
         counts = c if counts is None else counts.unionByName(c)
     found = {r["t"]: int(r["n"]) for r in counts.collect()}
     return {e: found.get(e, 0) for e in S.ENTITIES}

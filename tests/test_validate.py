@@ -74,8 +74,10 @@ def test_fail_mode_stops_on_bad_record(spark):
         check(df, on_error="fail").collect()
 
 
-def test_reasons_on_whole_table(spark, small_dir):
-    got = I.checked_dump(spark, small_dir).select("entity", "json", "reason").collect()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reasons_on_whole_table(spark, data_root, folder):
+    got = I.checked_dump(spark, f"{data_root}/{folder}").select(
+        "entity", "json", "reason").collect()
     assert got
     for r in got:
         assert r.reason == brute.reason(r.entity, r.json)[0], r.json
