@@ -121,26 +121,29 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
     known = {r["archive"] for r in known_archives.select("archive").distinct().collect()}
     finished = store.all_reports()
     report = []
+    sizes: dict[str, int] | None = None
     for request in ordered_requests(load_runs):
         load_id = int(request["load_id"])
         archive = request["archive"]
         if load_id in finished:
             report.extend(finished[load_id])
+            sizes = {r[1]: r[5] for r in finished[load_id]}
             continue
-        epoch, last_load = store.state()
         counts: dict = {}
         try:
             if archive == "":
                 raise RefusedLoad("refused_empty_path", f"load {load_id}: empty archive path")
             if archive not in known:
                 raise RefusedLoad("missing_archive", f"load {load_id}: no archive {archive!r}")
+            epoch, last_load = store.state()
             new_epoch = epoch + 1 if request["update_schema"] or epoch == 0 else epoch
             counts = load_one(spark, store, request, last_load + 1, new_epoch,
                               read_archive(archive), on_error)
             status = "loaded"
         except RefusedLoad as refused:
             status = refused.status
-        sizes = table_sizes(store)
+        if status == "loaded" or sizes is None:
+            sizes = table_sizes(store)
         rows = [
             (load_id, e, status, *(counts.get(e, (0, 0)) if status == "loaded" else (0, 0)),
              sizes[e])
