@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECORD_SCHEMA = (
     "archive string, member_no int, member string, record_no bigint, entity string, "
@@ -95,21 +94,24 @@ def archive_records(path: str) -> Iterator[tuple]:
             yield from member_records(body, archive, member_no, info.name)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, type=f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+    )
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            rows = []
+            rows: list[tuple] = []
             for rec in archive_records(path):
                 rows.append(rec)
                 if len(rows) >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(
-                        [dict(zip(_ARROW_SCHEMA.names, r)) for r in rows], schema=_ARROW_SCHEMA
-                    )
+                    yield _batch(rows)
                     rows = []
             if rows:
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(_ARROW_SCHEMA.names, r)) for r in rows], schema=_ARROW_SCHEMA
-                )
+                yield _batch(rows)
 
 
 def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:

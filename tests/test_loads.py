@@ -43,3 +43,14 @@ def test_rating_by_city_against_pandas(spark, small_dir):
         gb, go, gm, gn, grv = got[k]
         assert (gb, go, gn, grv) == (b, o, n, rv)
         assert (gm is None and m is None) or abs(gm - m) < 1e-9
+
+
+def test_upsert_collapses_repeated_keys_before_the_shuffle(spark, small_dir):
+    plan = loads.final_table(spark, small_dir, "photos")._jdf.queryExecution() \
+        .executedPlan().toString()
+    lines = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
+    limits = [i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln]
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(business_id" in ln]
+    # a limit above the key exchange (final) and one below it (partial, map side)
+    assert exchanges and any(i < exchanges[0] for i in limits) and any(
+        i > exchanges[0] for i in limits)
