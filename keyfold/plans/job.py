@@ -71,22 +71,22 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
                 F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("bad")
             ).collect()
         }
-        for entity in S.ENTITIES:
-            rows = N.normalize(checked, entity).select(
+        outputs = {
+            entity: N.normalize(checked, entity).select(
                 *S.SPECS[entity].column_names,
                 F.col("member_no").cast("bigint").alias("_pos1"),
                 F.col("record_no").alias("_pos2"),
             )
-            store.write_rows(entity, rows, epoch, load_no, attempt)
-        bad = checked.where(~F.col("valid")).select(
+            for entity in S.ENTITIES
+        }
+        outputs["_quarantine"] = checked.where(~F.col("valid")).select(
             F.lit("dump").alias("source"), "archive", "member_no", "record_no", "entity",
             "reason", F.col("json").alias("raw"),
         )
-        store.write_rows("_quarantine", bad, epoch, load_no, attempt)
-        unknown = records.where(~is_known_entity(F.col("entity"))).groupBy(
+        outputs["_unknown"] = records.where(~is_known_entity(F.col("entity"))).groupBy(
             F.col("entity").alias("name")
         ).agg(F.count(F.lit(1)).alias("records"))
-        store.write_rows("_unknown", unknown, epoch, load_no, attempt)
+        store.write_all(outputs, epoch, load_no, attempt)
         store.commit(request["load_id"], load_no, epoch, attempt, request["archive"],
                      "load", "loaded")
     finally:

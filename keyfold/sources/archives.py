@@ -18,12 +18,19 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import sys
 import tarfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# The reader runs in executors' Python workers; it only needs the standard library and
+# pyarrow, so it travels with the job by value and the package need not be installed
+# on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = (
     "archive string, member_no int, member string, record_no bigint, entity string, "
     "json string"

@@ -76,17 +76,20 @@ def batch_writer(store: TableStore, checkpoint: str,
         ).select("*", F.col("_t.tag").alias("tag"), F.col("_t.payload").alias("payload")) \
             .drop("_t")
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = None
         try:
             routed = lines.where(is_known_entity(F.col("tag"))).withColumnRenamed("tag", "entity")
             checked = check(routed, json_col="payload", on_error=on_error)
+            checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
             attempt = store.new_attempt()
             keep = tuple(dict.fromkeys([position, *order]))
-            for entity in S.ENTITIES:
-                rows = N.normalize(checked, entity, keep=keep).select(
+            outputs = {
+                entity: N.normalize(checked, entity, keep=keep).select(
                     *S.SPECS[entity].column_names,
                     pos(order[0]).alias("_pos1"), pos(order[1]).alias("_pos2"),
                 )
-                store.write_rows(entity, rows, epoch, load_no, attempt)
+                for entity in S.ENTITIES
+            }
             bad = checked.where(~F.col("valid")).select(
                 F.lit("feed").alias("source"), F.col(position).alias("record_no"), "entity",
                 "reason", F.col("line").alias("raw"),
@@ -96,14 +99,17 @@ def batch_writer(store: TableStore, checkpoint: str,
                 F.lit("").alias("entity"), F.lit("untagged").alias("reason"),
                 F.col("line").alias("raw"),
             )
-            store.write_rows("_quarantine", bad.unionByName(untagged), epoch, load_no, attempt)
-            unknown = lines.where(F.col("tag").isNotNull() & ~is_known_entity(F.col("tag"))) \
-                .groupBy(F.col("tag").alias("name")).agg(F.count(F.lit(1)).alias("records"))
-            store.write_rows("_unknown", unknown, epoch, load_no, attempt)
+            outputs["_quarantine"] = bad.unionByName(untagged)
+            outputs["_unknown"] = lines.where(
+                F.col("tag").isNotNull() & ~is_known_entity(F.col("tag"))
+            ).groupBy(F.col("tag").alias("name")).agg(F.count(F.lit(1)).alias("records"))
+            store.write_all(outputs, epoch, load_no, attempt)
             store.commit(batch_id, load_no, epoch, attempt, f"stream:{checkpoint}", "load",
                          "batch")
         finally:
             lines.unpersist()
+            if checked is not None:
+                checked.unpersist()
 
     return write
 

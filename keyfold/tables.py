@@ -97,6 +97,23 @@ class TableStore:
         path = f"{self._path(table)}/_epoch={epoch}/_load={load_no}/_attempt={attempt}"
         out.write.mode("errorifexists").format(self.fmt).save(path)
 
+    def write_all(self, outputs: dict[str, DataFrame], epoch: int, load_no: int,
+                  attempt: str) -> None:
+        """Write several tables of one load as concurrent Spark jobs.
+
+        The writes are independent (each reads the same persisted input), so they run
+        side by side instead of one after another; the load is committed only after
+        every write has finished, and any failure is raised."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = [
+                pool.submit(self.write_rows, name, df, epoch, load_no, attempt)
+                for name, df in outputs.items()
+            ]
+            for f in futures:
+                f.result()
+
     # --- reads -----------------------------------------------------------------------
 
     def log(self, table: str, as_of_load: int | None = None) -> DataFrame:
