@@ -20,6 +20,7 @@ is a distributed Spark job.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from collections.abc import Callable
 
@@ -33,6 +34,8 @@ from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
 from keyfold.tables import TableStore
 
+LOG = logging.getLogger(__name__)
+
 REPORT_SCHEMA = (
     "load_id bigint, table_name string, status string, read bigint, bad bigint, "
     "rows_after bigint"
@@ -141,6 +144,7 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
                               read_archive(archive), on_error)
             status = "loaded"
         except RefusedLoad as refused:
+            LOG.error("refused load request: %s", refused)
             status = refused.status
         if status == "loaded" or sizes is None:
             sizes = table_sizes(store)
