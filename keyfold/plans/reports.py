@@ -273,3 +273,19 @@ def business_rating_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(stars).alias("rated"),
         F.coalesce(F.sum(reviews), F.lit(0)).cast("bigint").alias("reviews"),
     )
+
+
+def review_volume_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per business and month of the loaded review table, with their mean stars,
+    to follow busy businesses over time.
+
+    The month is the first seven characters of the review date as written (dates stay
+    text); reviews without stars count but do not enter the mean.  Counting per
+    (business, month) aggregates map-side first, so a business named by a large share
+    of all reviews is pre-counted in every task before the shuffle."""
+    reviews = L.final_table(spark, data_dir, "review")
+    return reviews.groupBy("business_id", F.substring("date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("stars").alias("rated"),
+        F.avg("stars").alias("mean_stars"),
+    )

@@ -54,3 +54,19 @@ def test_upsert_collapses_repeated_keys_before_the_shuffle(spark, small_dir):
     # a limit above the key exchange (final) and one below it (partial, map side)
     assert exchanges and any(i < exchanges[0] for i in limits) and any(
         i > exchanges[0] for i in limits)
+
+
+def test_review_volume_against_pandas(spark, small_dir):
+    rev = loads.final_table(spark, small_dir, "review").toPandas()
+    rev["month"] = rev["date"].str[:7]
+    want = {}
+    for (b, m), g in rev.groupby(["business_id", "month"]):
+        stars = g["stars"].dropna()
+        want[(b, m)] = (len(g), len(stars), float(stars.mean()) if len(stars) else None)
+    got = {(r.business_id, r.month): (r.reviews, r.rated, r.mean_stars)
+           for r in reports.review_volume_by_business(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, rated, mean) in want.items():
+        gn, grated, gmean = got[k]
+        assert (gn, grated) == (n, rated)
+        assert (gmean is None and mean is None) or abs(gmean - mean) < 1e-9
