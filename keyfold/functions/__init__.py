@@ -1,0 +1 @@
+"""Column functions: text, strict JSON on VARIANT, flattening, surrogate ids."""

@@ -1,0 +1 @@
+"""DataFrame operators: record checks, entity projections, keyed upsert."""

@@ -1,0 +1 @@
+"""Readers: lines to records, gzip tar archives, extracted JSON-lines files."""
