@@ -118,8 +118,8 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done: list[tuple] = []
 
     def close() -> None:
-        for _, total, (_, doc, uid), entries in chain:
-            done.extend((e, doc, uid, total) for e in entries)
+        for _, total, (known, doc, uid), entries in chain:
+            done.extend((e, doc if known else None, uid, total) for e in entries)
 
     def flush() -> pa.RecordBatch:
         cols = list(zip(*done)) or [[]] * 4

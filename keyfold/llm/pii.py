@@ -49,6 +49,7 @@ KINDS = (
 )
 _MENTION = r"(?<!\S)\S*?[0-9@]\S*"
 _EDGE = r"[^\p{L}\p{N}]"
+_TAIL = rf"(?<!{_EDGE}){_EDGE}++$"
 
 
 def _luhn(value: Column) -> Column:
@@ -62,19 +63,29 @@ def _luhn(value: Column) -> Column:
 _CHUNK = 200
 
 
-def _placed(found: Column, between: Column) -> Column:
-    """array<struct<start, end, value, before>> from the matches and the texts around
-    them; positions add up in chunks, so many matches do not copy ever longer arrays."""
-    pairs = F.transform(found, lambda v, i: F.struct(
-        v.alias("value"), F.get(between, i).alias("before")))
+def _pieces(text: Column, pattern: str) -> Column:
+    """array<struct<value, before>>: the matches, each with the text since the last one."""
+    both = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                        F.split(text, pattern))
+    return F.filter(both.cast("array<struct<value:string,before:string>>"),
+                    lambda p: p["value"].isNotNull())
+
+
+_PLACED = "array<struct<start:int,end:int,value:string,before:string>>"
+_SPANS = "array<struct<kind:int,start:int,end:int,value:string,before:string>>"
+
+
+def _placed(pieces: str) -> Column:
+    """The matches of a column of pieces with their positions.
+
+    Positions add up in chunks, so many matches do not copy ever longer arrays."""
     size = lambda p: F.length(p["before"]) + F.length(p["value"])
 
     def chunk(c: Column) -> Column:
-        begin = F.aggregate(F.slice(pairs, 1, c * _CHUNK), F.lit(0), lambda a, p: a + size(p))
-        none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+        begin = F.aggregate(F.slice(pieces, 1, c * _CHUNK), F.lit(0), lambda a, p: a + size(p))
         return F.aggregate(
-            F.slice(pairs, c * _CHUNK + 1, _CHUNK),
-            F.struct(begin.alias("at"), none.alias("out")),
+            F.slice(pieces, c * _CHUNK + 1, _CHUNK),
+            F.struct(begin.alias("at"), F.array().cast(_PLACED).alias("out")),
             lambda a, p: F.struct(
                 (a["at"] + size(p)).alias("at"),
                 F.concat(a["out"], F.array(F.struct(
@@ -84,17 +95,13 @@ def _placed(found: Column, between: Column) -> Column:
                     F.right(p["before"], F.lit(CONTEXT_CHARS)).alias("before")))).alias("out")),
             lambda a: a["out"])
 
-    return F.when(F.size(found) > 0, F.flatten(F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(found) - 1) / _CHUNK).cast("int")), chunk)))
-
-
-_SPANS = "array<struct<kind:int,start:int,end:int,value:string,before:string>>"
+    return F.when(F.size(pieces) > 0, F.flatten(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / _CHUNK).cast("int")), chunk)))
 
 
-def _matches(text: Column, kind: Kind, number: int) -> Column:
+def _valid(pieces: str, kind: Kind, number: int) -> Column:
     """Valid matches of one kind: array of (kind, start, end, value, text before)."""
-    spans = _placed(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-                    F.split(text, kind.pattern))
+    spans = _placed(pieces)
     if kind.valid:
         spans = F.filter(spans, lambda s: s["value"].rlike(kind.valid))
     if kind.name == "card":
@@ -103,10 +110,9 @@ def _matches(text: Column, kind: Kind, number: int) -> Column:
         least, most = kind.digits
         count = lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
         spans = F.filter(spans, lambda s: count(s).between(least, most))
-    gate = text.contains(kind.gate) if kind.gate == "@" else text.rlike(kind.gate)
     named = F.transform(spans, lambda s: F.struct(
         F.lit(number).alias("kind"), s["start"], s["end"], s["value"], s["before"]))
-    return F.coalesce(F.when(gate, named), F.array()).cast(_SPANS)
+    return F.coalesce(named, F.array()).cast(_SPANS)
 
 
 def _cue(before: Column) -> Column:
@@ -119,15 +125,19 @@ def seeds(docs: DataFrame, carried: list[str]) -> DataFrame:
     """`carried` columns of `docs` plus base (valid matches, by kind and start) and
     mentions (other words with a digit or an at sign)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumn(
-        "base", F.concat(*[_matches(text, k, i) for i, k in enumerate(KINDS)]))
-    words = F.when(text.rlike("[0-9@]"), _placed(
-        F.regexp_extract_all(text, F.lit(_MENTION), F.lit(0)), F.split(text, _MENTION)))
-    lead = lambda s: F.length(F.regexp_extract(s["value"], f"^{_EDGE}*", 0))
-    tail = lambda s: F.length(F.regexp_extract(s["value"], f"{_EDGE}*$", 0))
+    # each array is a column of its own before anything refers to it, so it is built once
+    found = docs.withColumns({
+        **{f"pieces_{k.name}": F.when(text.rlike(k.gate), _pieces(text, k.pattern))
+           for k in KINDS},
+        "words": F.when(text.rlike("[0-9@]"), _pieces(text, _MENTION)),
+    }).withColumn("base", F.concat(
+        *[_valid(f"pieces_{k.name}", k, i) for i, k in enumerate(KINDS)]))
+    words = _placed("words")
+    lead = lambda s: F.length(F.regexp_extract(s["value"], f"^{_EDGE}*+", 0))
+    tail = lambda s: F.length(F.regexp_extract(s["value"], _TAIL, 0))
     trimmed = F.transform(words, lambda s: F.struct(
         (s["start"] + lead(s)).alias("start"), (s["end"] - tail(s)).alias("end"),
-        F.regexp_replace(s["value"], f"^{_EDGE}+|{_EDGE}+$", "").alias("value"), s["before"]))
+        F.regexp_replace(s["value"], f"^{_EDGE}++|{_TAIL}", "").alias("value"), s["before"]))
     free = F.filter(trimmed, lambda s: (F.length(s["value"]) > 5) & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     mentions = F.transform(free, lambda s: F.struct(
