@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import table
+from keyfold.llm.tables import by_batches, table
 from keyfold.llm.wordpieces import PieceEncoder, encoded_batches, gather
 
 WORD_END = "</w>"
@@ -145,14 +145,14 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     A null or empty text has no ids; white space is not encoded; repeated rows are
     encoded each; other columns are left out."""
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", "text").transform(by_batches, 
         _encode(_broadcast(docs, vocabulary_path)), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """`encoded` (doc_id, ids) plus decoded: the ids' vocabulary strings joined by a space,
     as the vocabulary names no other way; no ids give an empty text."""
-    return encoded.select("doc_id", "ids").mapInArrow(
+    return encoded.select("doc_id", "ids").transform(by_batches, 
         _decode(_broadcast(encoded, vocabulary_path)),
         "doc_id long, ids array<int>, decoded string")
 

@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from keyfold.llm.tables import by_batches
+
 DELTA, EDIT, REGENERATE = "delta", "edit", "regenerate"
 
 OPEN, CLOSE = "<|turn|>", "<|end|>"
@@ -97,7 +99,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
         events.repartition("conv_id")
         .sortWithinPartitions("conv_id", "message", "seq")
         .select("conv_id", "message", "role", "event", "text")
-        .mapInArrow(_fold, "conv_id long, formatted string, in_loss boolean")
+        .transform(by_batches, _fold, "conv_id long, formatted string, in_loss boolean")
     )
 
 
@@ -138,6 +140,6 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation, read back from its rendered turns as they come: number and
     digest of the turns, length and digest of what the model learns, rendered length."""
-    return formatted.mapInArrow(
+    return formatted.transform(by_batches, 
         _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                  "loss_sha256 string, formatted_chars long")

@@ -9,6 +9,7 @@ gathered in one place, and each pass is written to the shared folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,16 @@ def components(edges: DataFrame) -> DataFrame:
     roots = links.select(F.col("b").alias("id")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         roots.select("id", F.col("id").alias("component")))
+
+
+def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches over the links."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+        if np.array_equal(root, before):
+            return root

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.components import components
-from keyfold.llm.tables import saved, table
+from keyfold.llm.components import components, roots
+from keyfold.llm.tables import by_batches, saved, table
 
 BLOCK_ROWS = 8192
 STRIP_ROWS = 1024
@@ -53,19 +53,6 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[t
             yield a[ok] + at, b[ok]
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position that each position reaches over the links."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if np.array_equal(root, before):
-            return root
-
-
 def _tile(ids, weights, unit, second: int, least: float):
     """Links of one tile as (a, b, links): forest edges, then link counts.
 
@@ -81,7 +68,7 @@ def _tile(ids, weights, unit, second: int, least: float):
         links += np.bincount(b, weights[a], n).astype(np.int64)
         ends_a.append(a)
         ends_b.append(b)
-    root = _roots(n, np.concatenate(ends_a), np.concatenate(ends_b)) if ends_a else np.arange(n)
+    root = roots(n, np.concatenate(ends_a), np.concatenate(ends_b)) if ends_a else np.arange(n)
     edge, some = np.flatnonzero(root != np.arange(n)), np.flatnonzero(links)
     return (np.concatenate([ids[edge], ids[some]]),
             np.concatenate([ids[root[edge]], ids[some]]),
@@ -153,7 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9,
                 "embedding")
         .repartition(max(1, blocks * (blocks + 1) // 2), "size", "i", "j")
         .sortWithinPartitions("size", "i", "j", "block")
-        .mapInArrow(_compare(least), "a long, b long, links long"),
+        .transform(by_batches, _compare(least), "a long, b long, links long"),
         "vector-links")
     linked = components(found.where("a <> b").select("a", "b"))
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.tables import binary, saved, with_columns
+from keyfold.llm.tables import binary, by_batches, saved, with_columns
 
 #: Bits of the hash by which buckets can split; entries are counted per value of them.
 MOST_BITS = 16
@@ -164,7 +164,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES,
     schema = T.StructType(rows.schema.fields + T._parse_datatype_string(
         "uid long, entry long, text_sha256 string, hash long, copies long, best_id long, "
         "best_uid long").fields)
-    index = saved(rows.mapInArrow(_slots(hasher), schema), "text-index")
+    index = saved(rows.transform(by_batches, _slots(hasher), schema), "text-index")
     entries = index.where("copies is not null").withColumn(
         "cell", F.shiftright("hash", 63 - MOST_BITS).cast("int"))
     cells = np.zeros(1 << MOST_BITS, dtype=np.int64)
@@ -182,7 +182,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES,
         .repartitionById(owners, F.col("owner"))
         .drop("cell", "owner")
         .sortWithinPartitions("hash")
-        .mapInArrow(_resolve, "entry long, keep_id long, keep_uid long, group_size long")
+        .transform(by_batches, _resolve, "entry long, keep_id long, keep_uid long, group_size long")
     )
     out = index.join(groups, "entry").withColumn("kept", F.col("uid") == F.col("keep_uid"))
     return with_columns(docs, out, ADDED)

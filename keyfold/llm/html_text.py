@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keyfold.llm.tables import table
+from keyfold.llm.tables import by_batches, table
 
 _TAG = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|"""
@@ -293,7 +293,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page, or one that shows nothing, has an empty text.  Repeated rows
     are rendered each; other columns are left out; an empty table gives an empty result."""
-    return pages.select("page_id", "html").mapInArrow(_extract, "page_id long, text string")
+    return pages.select("page_id", "html").transform(by_batches, _extract, "page_id long, text string")
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

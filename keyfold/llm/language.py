@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.tables import table, with_columns
+from keyfold.llm.tables import by_batches, table, with_columns
 
 DIMENSIONS = 1 << 15
 LONGEST_NGRAM = 3
@@ -156,8 +156,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     or language do not count.  Without any row it knows no language."""
     rows = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    parts = (rows.select("text").mapInArrow(_document_frequencies, "part int, counts binary")
-             .repartition("part").mapInArrow(_summed, "part int, counts binary").collect())
+    parts = (rows.select("text").transform(by_batches, _document_frequencies, "part int, counts binary")
+             .repartition("part").transform(by_batches, _summed, "part int, counts binary").collect())
     seen = np.zeros((DIMENSIONS // _SLICE, _SLICE), np.int64)
     for part, own in parts:  # DIMENSIONS numbers in all
         seen[part] = np.frombuffer(own, np.int64)
@@ -174,7 +174,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     sample = (rows.withColumn("draw", draw).where(F.col("draw") <= share[F.col("lang")])
               .withColumn("place", first).where(F.col("place") <= per_language)
               .orderBy("draw", "doc_id")
-              .select("lang", "text").mapInArrow(_features(idf), "lang string, at binary, x binary")
+              .select("lang", "text").transform(by_batches, _features(idf), "lang string, at binary, x binary")
               .collect())  # at most per_language rows for each language
     fitted = [(np.frombuffer(r["at"], np.uint16).astype(np.int64),
                np.frombuffer(r["x"], np.float32).astype(float), languages.index(r["lang"]))
@@ -207,7 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     schema = T.StructType(rows.schema.fields + [
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return with_columns(docs, rows.mapInArrow(_predict(shared), schema), ["lang_pred", "score"])
+    return with_columns(docs, rows.transform(by_batches, _predict(shared), schema), ["lang_pred", "score"])
 
 
 def held_out() -> Column:

@@ -6,8 +6,10 @@ agree completely in some part that is not empty.  In that part they have the sam
 token under every global order, so the first tokens under all orders together make the
 part's key: only documents that pass every order's prefix filter in one part meet.  A
 set too small or uneven for this rule also sends its plain prefix under one order.
+Similar sets agree in many parts, chance meetings in few: documents that meet compare one
+byte for each part, and those that agree in too few parts go separate ways.
 
-Documents that meet form clusters.  Each cluster is verified in tiles of bounded size:
+Documents that agree form clusters.  Each cluster is verified in tiles of bounded size:
 pairs must share prefix tokens of the whole sets under every order before their exact
 overlap is counted.  Tiles report a spanning forest of the links, never all pairs.
 """
@@ -22,12 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.components import components
-from keyfold.llm.tables import binary, saved, table
+from keyfold.llm.components import components, roots
+from keyfold.llm.tables import binary, by_batches, saved, table
 
 ORDERS = 3
 #: Shingles that the documents of one tile hold together, about.
 TILE_SHINGLES = 1 << 20
+#: Documents with one key whose parts are compared pair by pair; more than these stay
+#: together unseen, for the tiles to tell apart.
+MOST_COMPARED = 4096
 
 _ODD = np.random.default_rng(11).integers(1 << 62, 1 << 63, 80, dtype=np.uint64) | np.uint64(1)
 _BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) \
@@ -98,28 +103,39 @@ def _size_class(size: int) -> tuple[int, int]:
         low = high
 
 
-def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two sets with 100 * |both| >= percent * |either| share one."""
+def part_bounds(high: int, percent: int) -> tuple[int, int]:
+    """(parts, parts in which similar sets agree at least) for sets of under `high`."""
+    differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
+    parts = differ + 1 + differ // 4
+    return parts, parts - differ
+
+
+def part_keys(tokens: np.ndarray, percent: int) -> list[tuple[int, np.ndarray, bytes]]:
+    """(class, keys, a byte for each part) for every size class that the larger set of a
+    similar pair can be in.
+
+    Any two sets with 100 * |both| >= percent * |either| share a key in the class of the
+    larger one, and there agree in as many bytes as part_bounds says."""
     size, out = len(tokens), []
     orders = [mixed(tokens, o) for o in range(1, ORDERS)]
+    whole = mixed(tokens, ORDERS)
     low, high = _size_class(size)
-    sparse = False
-    while low <= 100 * size // percent:  # classes that the larger set can be in
-        differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        parts = differ + 1 + differ // 4
+    while low <= 100 * size // percent:
+        parts, agreeing = part_bounds(high, percent)
         # tokens are sorted, so the ones of a part stand together
         part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         begin = np.flatnonzero(np.diff(part, prepend=np.uint64(parts + 1)))
         key = tokens[begin] + part[begin] * _ODD[40] + np.uint64(high)
         for i, keys in enumerate(orders):
             key = mixed(key) + np.minimum.reduceat(keys, begin) * _ODD[41 + i]
-        out.append(key)
-        sparse |= parts - len(begin) >= parts - differ
+        content = np.zeros(parts, np.uint8)
+        content[part[begin].astype(np.int64)] = np.add.reduceat(whole, begin) >> np.uint64(56)
+        if parts - len(begin) >= agreeing:
+            # all agreeing parts may be empty, in the other set too
+            key = np.concatenate([key, prefix(tokens, percent, 0) + np.uint64(high)])
+        out.append((high, key.view(np.int64), content.tobytes()))
         low, high = _size_class(high)
-    if sparse:
-        # all agreeing parts may be empty, in the other set too
-        out.append(prefix(tokens, percent, 0))
-    return np.concatenate(out)
+    return out
 
 
 def _signatures(words: int, percent: int):
@@ -127,54 +143,99 @@ def _signatures(words: int, percent: int):
         for batch in batches:
             ids = batch.column(0).to_pylist()
             texts = binary(batch.column(1))
-            sizes, sums, first = [], [], {}
-            keys: list = [None] * len(ids)
+            rows, first = [], {}
             for i, doc in enumerate(ids):
                 tokens = shingles(texts[i].as_py() or b"", words)
                 own = (len(tokens), int(tokens.sum().view(np.int64)),
                        int(mixed(tokens).sum().view(np.int64)))
-                sizes.append(own[0])
-                sums.append(own[1:])
-                if not len(tokens) or doc is None:
-                    continue
-                # of equal sets, the smallest doc_id of the batch carries the keys
-                seen = first.get(own)
-                if seen is None:
-                    keys[i] = part_keys(tokens, percent).view(np.int64)
-                    first[own] = i
-                elif doc < ids[seen]:
-                    keys[i], keys[seen], first[own] = keys[seen], None, i
-            ends = np.cumsum([0 if k is None else len(k) for k in keys])
-            flat = [k for k in keys if k is not None]
+                rows.append((doc, *own, None, None, None))
+                if len(tokens) and doc is not None:
+                    # of equal sets, the smallest doc_id of the batch carries the keys
+                    seen = first.setdefault(own, [doc, None])
+                    seen[0] = min(doc, seen[0])
+                    seen[1] = seen[1] or part_keys(tokens, percent)
+            for own, (doc, found) in first.items():
+                rows += [(doc, *own, high, keys, content) for high, keys, content in found]
+            lengths = [0 if r[5] is None else len(r[5]) for r in rows]
+            flat = [r[5] for r in rows if r[5] is not None] or [np.empty(0, np.int64)]
             lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()),
-                pa.array(np.concatenate(flat) if flat else np.empty(0, np.int64)))
+                pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
+                pa.array(np.concatenate(flat)))
+            doc, size, sum_a, sum_b, high, _, content = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array([a for a, _ in sums], pa.int64()),
-                 pa.array([b for _, b in sums], pa.int64()), lists],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
+                [*(pa.array(c, pa.int64()) for c in (doc, size, sum_a, sum_b, high)), lists,
+                 pa.array(content, pa.binary())],
+                names=["doc_id", "n_shingles", "sum_a", "sum_b", "class", "keys", "content"])
     return run
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, id) sorted by key -> (first id with the key, other id)."""
-    last_key = leader = None
+    """(key, class, node) sorted by key -> the rows whose key another row has too."""
+    held = np.empty((0, 3), np.int64)  # the last row, until the next one is known
+    known = False  # whether an earlier row has the held row's key
     for batch in batches:
         if not len(batch):
             continue
-        key, node = (np.asarray(c) for c in batch.columns)
-        new = np.diff(key, prepend=key[0]) != 0
-        new[0] = key[0] != last_key
-        begin = np.flatnonzero(new)
-        heads = node[begin]
-        if not new[0]:
-            begin, heads = np.concatenate([[0], begin]), np.concatenate([[leader], heads])
-        leaders = np.repeat(heads, np.diff(np.append(begin, len(key))))
-        last_key, leader = key[-1], leaders[-1]
-        edge = leaders != node
-        yield pa.RecordBatch.from_arrays([pa.array(leaders[edge]), pa.array(node[edge])],
-                                         names=["a", "b"])
+        rows = np.concatenate([held, np.stack([np.asarray(c) for c in batch.columns], axis=1)])
+        same = rows[1:, 0] == rows[:-1, 0]
+        met = np.append(same, False) | np.append(known, same)
+        known = bool(met[-1])
+        yield _columns(rows[:-1][met[:-1]], ["key", "class", "node"])
+        held = rows[-1:]
+    if known:
+        yield _columns(held, ["key", "class", "node"])
+
+
+def _columns(rows: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names)
+
+
+def agreeing(contents: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that agree in at least `least` columns."""
+    strip = max(1, (1 << 25) // contents.size)
+    pairs = []
+    for at in range(0, len(contents), strip):
+        same = (contents[at:at + strip, None, :] == contents[None]).sum(axis=2)
+        a, b = np.nonzero(same >= least)
+        pairs.append((a + at, b))
+    return tuple(np.concatenate(c) for c in zip(*pairs))
+
+
+def _agreements(percent: int):
+    """(key, class, node, content) sorted by key -> links among nodes that may be similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+        current, nodes, contents = None, [], []
+
+        def close() -> None:
+            if len(nodes) < 2 or not contents:
+                return
+            least = part_bounds(current[1], percent)[1]
+            table = np.frombuffer(b"".join(contents), np.uint8).reshape(len(nodes), -1)
+            if len(nodes) == 2:
+                if (table[0] == table[1]).sum() >= least:
+                    found.append((nodes[0], nodes[1]))
+                return
+            root = roots(len(nodes), *agreeing(table, least))
+            found.extend((nodes[r], nodes[i]) for i, r in enumerate(root.tolist()) if i != r)
+
+        for batch in batches:
+            for key, size, node, content in zip(*(c.to_pylist() for c in batch.columns)):
+                if (key, size) != current:
+                    close()
+                    current, nodes, contents = (key, size), [], []
+                if len(nodes) < MOST_COMPARED:
+                    nodes.append(node)
+                    contents.append(content)
+                else:
+                    if contents:  # too many: all stay with the first
+                        found.extend((nodes[0], n) for n in nodes[1:])
+                        contents = []
+                    found.append((nodes[0], node))
+            yield _edges(found)
+        close()
+        yield _edges(found)
+    return run
 
 
 def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -272,20 +333,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     each.  An empty table gives an empty result; other columns are left out.
     """
     docs = docs.select("doc_id", "text")
-    marked = saved(docs.mapInArrow(
-        _signatures(words, percent),
-        "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"), "shingles")
+    marked = saved(docs.transform(by_batches, _signatures(words, percent),
+        "doc_id long, n_shingles long, sum_a long, sum_b long, class long, keys array<long>, "
+        "content binary"), "shingles")
     same = ["n_shingles", "sum_a", "sum_b"]
     # one node for each distinct set: its smallest doc_id
-    nodes = marked.where("size(keys) > 0").groupBy(*same).agg(
+    nodes = marked.where("class is not null").groupBy(*same, "class").agg(
         F.min(F.struct("doc_id", "keys")).alias("node"))
     meetings = (
-        nodes.select(F.explode("node.keys").alias("key"), F.col("node.doc_id").alias("node"))
-        .repartition("key").sortWithinPartitions("key", "node")
-        .mapInArrow(_meetings, "a long, b long")
+        nodes.select(F.explode("node.keys").alias("key"), "class",
+                     F.col("node.doc_id").alias("node"))
+        .repartition("key").sortWithinPartitions("key", "class")
+        .transform(by_batches, _meetings, "key long, class long, node long")
+    )
+    contents = marked.where("class is not null").select(
+        F.col("doc_id").alias("node"), "class", "content")
+    agreements = (
+        meetings.join(contents, ["node", "class"]).select("key", "class", "node", "content")
+        .repartition("key").sortWithinPartitions("key", "class", "node")
+        .transform(by_batches, _agreements(percent), "a long, b long")
     )
-    clusters = saved(components(meetings).withColumnRenamed("id", "doc_id"), "clusters")
-    sizes = marked.where("size(keys) > 0").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    clusters = saved(components(agreements).withColumnRenamed("id", "doc_id"), "clusters")
+    sizes = marked.where("class is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     blocks = clusters.join(sizes, "doc_id").groupBy("component").agg(
         F.ceil(F.sum("n") * 2 / F.lit(tile_shingles)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -301,9 +370,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     links = (
         tiles.join(docs, "doc_id").select("component", "i", "j", "doc_id", "text")
         .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "doc_id")
-        .mapInArrow(_verified(words, percent), "a long, b long")
+        .transform(by_batches, _verified(words, percent), "a long, b long")
     )
     linked = components(links)
+    marked = marked.where("class is null")  # the documents themselves
     groups = marked.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     groups = groups.join(linked, F.col("first") == F.col("id"), "left").where(

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import table
+from keyfold.llm.tables import by_batches, table
 from keyfold.llm.wordpieces import PieceEncoder, encoded_batches
 
 END_OF_DOCUMENT = 1
@@ -106,7 +106,7 @@ def pack(docs: DataFrame, vocabulary_path: str, longest: int = 2048) -> DataFram
     spark = docs.sparkSession
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = spark.sparkContext.broadcast(f.read())  # a file of fixed size
-    return docs.select("doc_id", F.col("text")).mapInArrow(
+    return docs.select("doc_id", F.col("text")).transform(by_batches, 
         _pack(vocabulary, longest),
         "doc_id long, start long, length long, tokens binary, doc_tokens long, "
         "sequence_id long, offset long")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import saved, table
+from keyfold.llm.tables import by_batches, saved, table
 
 #: (region, rack, shard number, weight)
 Leaf = tuple[str, str, int, float]
@@ -84,7 +84,7 @@ def number_slots(rows: DataFrame) -> DataFrame:
 
     Each task numbers its own rows; the counts per task and shard, a small table, give
     where each task's rows begin.  No shard is ever gathered in one task."""
-    placed = saved(rows.mapInArrow(
+    placed = saved(rows.transform(by_batches, 
         _count_per_shard, f"{_ddl(rows)}, part int, local long"), "shard-slots")
     ahead = Window.partitionBy("shard").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)

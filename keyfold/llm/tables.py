@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pathlib
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,24 @@ def with_columns(df: DataFrame, added: DataFrame, names: list[str]) -> DataFrame
     return added.select(*[F.col("row")[c].alias(c) for c in kept], *names)
 
 
+_SHIPPED: set[str] = set()
+
+
+def by_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema) -> DataFrame:
+    """df.mapInArrow, after sending this package to the executors once per application."""
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = pathlib.Path(__file__).parents[1]
+        archive = pathlib.Path(tempfile.mkdtemp(prefix="run-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in package.rglob("*.py"):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _SHIPPED.add(context.applicationId)
+    return df.mapInArrow(run, schema)
+
+
 def binary(column: pa.Array) -> pa.Array:
     """A string column as UTF-8 bytes."""
     return column.cast(pa.large_binary())
