@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.components import components, roots
+from keyfold.llm.components import components
 from keyfold.llm.tables import binary, by_batches, saved, table
 
 ORDERS = 3
@@ -190,15 +190,21 @@ def _columns(rows: np.ndarray, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names)
 
 
-def agreeing(contents: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that agree in at least `least` columns."""
-    strip = max(1, (1 << 25) // contents.size)
-    pairs = []
-    for at in range(0, len(contents), strip):
-        same = (contents[at:at + strip, None, :] == contents[None]).sum(axis=2)
-        a, b = np.nonzero(same >= least)
-        pairs.append((a + at, b))
-    return tuple(np.concatenate(c) for c in zip(*pairs))
+def agreeing(contents: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Links that connect all rows connected by agreeing in at least `least` columns.
+
+    A row is compared only with rows that no link has reached yet."""
+    links: list[tuple[int, int]] = []
+    left = np.arange(len(contents))
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            row = reached.pop()
+            near = (contents[left] == contents[row]).sum(axis=1) >= least
+            found, left = left[near].tolist(), left[~near]
+            links += [(row, i) for i in found]
+            reached += found
+    return links
 
 
 def _agreements(percent: int):
@@ -216,8 +222,7 @@ def _agreements(percent: int):
                 if (table[0] == table[1]).sum() >= least:
                     found.append((nodes[0], nodes[1]))
                 return
-            root = roots(len(nodes), *agreeing(table, least))
-            found.extend((nodes[r], nodes[i]) for i, r in enumerate(root.tolist()) if i != r)
+            found.extend((nodes[i], nodes[j]) for i, j in agreeing(table, least))
 
         for batch in batches:
             for key, size, node, content in zip(*(c.to_pylist() for c in batch.columns)):
