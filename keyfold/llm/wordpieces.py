@@ -16,7 +16,7 @@ import pyarrow as pa
 from keyfold.llm.tables import binary, slices
 
 #: Pieces and words that a worker remembers before it starts afresh.
-MOST_REMEMBERED = 700_000
+MOST_REMEMBERED = 500_000
 
 #: A lower-case Latin word, then ASCII signs other than the apostrophe: pieces of this
 #: form always split between the word and the signs.
