@@ -6,9 +6,8 @@ by '_' (so A.B.C gives 'b_c').  Arrays, scalars and nulls are leaves; empty obje
 vanish.  When several leaves share a flat key, the leaf whose full path (keys joined
 by '.') is greatest by code point wins.
 
-The recursion is unrolled into `max_depth` rounds of higher-order functions, so the
-flattening stays one projection that also runs on streams.  A record nested deeper
-than `max_depth` fails the job loudly instead of being flattened wrongly.
+The recursion is a fold that opens one level of objects per step until none is left, so
+objects of any depth flatten in one projection that also runs on streams.
 
 Each step is a separate projection over a named column, so every array is built once
 and later steps refer to it by name instead of repeating its expression.
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from keyfold.functions.cache import cached
 from keyfold.functions.jsonval import as_map
 
-DEFAULT_MAX_DEPTH = 12
-
 ORIGINS = ("attributes", "hours", "categories")
 
 _LEAF = "array<struct<flat_key:string,path:string,value:variant>>"
@@ -49,7 +46,7 @@ def _expand(nodes: Column) -> Column:
     return F.flatten(F.transform(nodes, step))
 
 
-def leaves(obj: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+def leaves(obj: Column) -> Column:
     """All leaves of a JSON object as array<struct<flat_key, path, value VARIANT>>.
 
     NULL, JSON null or a non-object gives an empty array.  Not yet de-duplicated.
@@ -59,21 +56,21 @@ def leaves(obj: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
         F.map_entries(top),
         lambda e: _node(e["key"], F.lit(None).cast("string"), e["key"], e["value"]),
     )
-    for _ in range(max_depth):
-        nodes = _expand(nodes)
+    is_open = lambda n: as_map(n["value"]).isNotNull()
+    # an object nests no deeper than the number of braces in its text
+    levels = F.coalesce(F.size(F.split(F.to_json(obj), r"\{")), F.lit(1))
+    nodes = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(levels, F.lit(1))), nodes,
+        lambda acc, _: F.when(F.exists(acc, is_open), _expand(acc)).otherwise(acc),
+    )
     return F.transform(
         nodes,
-        lambda n: F.when(
-            as_map(n["value"]).isNotNull(),
-            F.raise_error(F.lit(f"object nested deeper than {max_depth} levels")),
-        ).otherwise(
-            F.struct(
-                F.when(n["parent"].isNull(), F.lower(n["key"]))
-                .otherwise(F.concat(F.lower(n["parent"]), F.lit("_"), F.lower(n["key"])))
-                .alias("flat_key"),
-                n["path"].alias("path"),
-                n["value"].alias("value"),
-            )
+        lambda n: F.struct(
+            F.when(n["parent"].isNull(), F.lower(n["key"]))
+            .otherwise(F.concat(F.lower(n["parent"]), F.lit("_"), F.lower(n["key"])))
+            .alias("flat_key"),
+            n["path"].alias("path"),
+            n["value"].alias("value"),
         ),
     )
 
@@ -103,8 +100,7 @@ def _keep_last_per_key(df: DataFrame, sorted_col: str, out: str, item_type: str)
     return df.withColumn(out, fold)
 
 
-def with_flat_leaves(df: DataFrame, obj: Column, out: str,
-                     max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def with_flat_leaves(df: DataFrame, obj: Column, out: str) -> DataFrame:
     """Add `out`: de-duplicated leaves of `obj`, sorted by flat key."""
 
     def cmp(a: Column, b: Column) -> Column:
@@ -114,24 +110,23 @@ def with_flat_leaves(df: DataFrame, obj: Column, out: str,
     src, tmp = f"__{out}_src", f"__{out}_sorted"
     df = df.withColumn(src, obj)
     sort = cached(
-        ("sorted_leaves", src, max_depth),
-        lambda: F.array_sort(leaves(F.col(src), max_depth), cmp),
+        ("sorted_leaves", src),
+        lambda: F.array_sort(leaves(F.col(src)), cmp),
     )
     df = df.withColumn(tmp, sort)
     return _keep_last_per_key(df, tmp, out, _LEAF).drop(src, tmp)
 
 
 def with_merged_entries(df: DataFrame, attributes: Column, hours: Column,
-                        categories_text: Column, out: str,
-                        max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+                        categories_text: Column, out: str) -> DataFrame:
     """Add `out`: merged flattened attributes, flattened hours and joined categories.
 
     array<struct<flat_key, value VARIANT, origin>> sorted by flat_key, one entry per
     key; on a shared key hours beat attributes and categories beat both.
     """
     a, h, m = f"__{out}_attrs", f"__{out}_hours", f"__{out}_sorted"
-    df = with_flat_leaves(df, attributes, a, max_depth)
-    df = with_flat_leaves(df, hours, h, max_depth)
+    df = with_flat_leaves(df, attributes, a)
+    df = with_flat_leaves(df, hours, h)
 
     def tag(items: Column, rank: int) -> Column:
         return F.transform(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyfold.specs import ENTITIES
 
 # Characters U+0000 to U+0020: what the loader treats as blank around tags and records.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_ONLY_BLANKS = r"^[\x00-\x20]*$"
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_ONLY_BLANKS = r"^[\x00-\x20]*\z"
 
 
 def strip_controls(c: Column) -> Column:
@@ -28,7 +28,7 @@ def entity_from_path(path: Column) -> Column:
     'export/tip.json' -> 'tip'; 'tip.json.bak' stays; a directory 'export/' gives ''.
     """
     base = F.substring_index(path, "/", -1)
-    return F.regexp_replace(base, r"\.json$", "")
+    return F.regexp_replace(base, r"\.json\z", "")
 
 
 def is_known_entity(entity: Column) -> Column:
@@ -45,8 +45,8 @@ def untag(line: Column) -> Column:
     """
     has_colon = F.instr(line, ":") > 0
     tag = strip_controls(F.substring_index(line, ":", 1))
-    payload = strip_controls(F.regexp_extract(line, r"^[^:]*:([\s\S]*)$", 1))
-    payload = strip_controls(F.regexp_replace(payload, r"\\n$", ""))
+    payload = strip_controls(F.regexp_extract(line, r"^[^:]*:([\s\S]*)\z", 1))
+    payload = strip_controls(F.regexp_replace(payload, r"\\n\z", ""))
     return F.struct(
         F.when(has_colon, tag).alias("tag"),
         F.when(has_colon, payload).alias("payload"),

@@ -24,7 +24,6 @@ from keyfold import specs as S
 from keyfold.functions import jsonval as J
 from keyfold.functions.cache import cached
 from keyfold.functions.flatten import (
-    DEFAULT_MAX_DEPTH,
     entries_to_map,
     with_merged_entries,
 )
@@ -72,8 +71,7 @@ def categories_text(doc: Column) -> Column:
     return F.coalesce(F.array_join(cats, ",", "null"), F.lit(""))
 
 
-def parse(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
-          max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def parse(df: DataFrame, json_col: str = "json", entity_col: str = "entity") -> DataFrame:
     """Add the parsed document, and for businesses the merged attribute entries."""
     parsed = df.withColumn("_wrapped", J.wrap_array(F.col(json_col)))
     parsed = parsed.withColumn("_parsed", J.single_object(F.col(json_col), F.col("_wrapped")))
@@ -88,7 +86,6 @@ def parse(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
         F.when(is_business, J.member(doc, "hours")),
         categories_text(doc),
         MERGED,
-        max_depth,
     )
     return parsed.withColumn(
         MERGED, F.when(is_business, F.col(MERGED))
@@ -116,15 +113,16 @@ def _reason(entity_col: str) -> Column:
 
 
 def check(df: DataFrame, json_col: str = "json", entity_col: str = "entity",
-          on_error: str = "quarantine", max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+          on_error: str = "quarantine") -> DataFrame:
     """Parse and check records of the six entities; adds `reason` and `valid`.
 
     on_error='quarantine' keeps bad rows with their reason; 'fail' raises on the first
-    bad record, naming its reason.
+    bad record, naming its reason.  Of a repeated key the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    out = parse(df, json_col, entity_col, max_depth).withColumn("reason", reason(entity_col))
+    out = parse(df, json_col, entity_col).withColumn("reason", reason(entity_col))
     out = out.withColumn("valid", F.col("reason").isNull())
     # Results leave through a generator: filters on `valid` or `reason` then stay above
     # it instead of being inlined into (and multiplying) the parse expressions below.

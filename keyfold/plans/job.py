@@ -32,6 +32,7 @@ from keyfold import specs as S
 from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
+from keyfold.sources.archives import UnreadableArchive
 from keyfold.tables import TableStore
 
 LOG = logging.getLogger(__name__)
@@ -146,6 +147,12 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
         except RefusedLoad as refused:
             LOG.error("refused load request: %s", refused)
             status = refused.status
+        except Exception as error:
+            # the reader's exception arrives inside the failed Spark job's message
+            if UnreadableArchive.__name__ not in str(error):
+                raise
+            LOG.error("load %s: unreadable archive %r", load_id, archive)
+            status = "unreadable_archive"
         if status == "loaded" or sizes is None:
             sizes = table_sizes(store)
         rows = [

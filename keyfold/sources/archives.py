@@ -16,10 +16,12 @@ archive raises in its task and fails the job; nothing hangs or is silently skipp
 from __future__ import annotations
 
 import codecs
+import gzip
 import os
 import re
 import sys
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -90,15 +92,50 @@ def member_records(stream, archive: str, member_no: int, member: str) -> Iterato
         yield (archive, member_no, member, n, entity, piece)
 
 
+class UnreadableArchive(Exception):
+    """An archive that is damaged, cut short or no archive at all."""
+
+
+class _Ending:
+    """A stream that remembers its last bytes, to tell a whole archive from a cut one."""
+
+    MARK = bytes(1024)  # two empty blocks end a tar archive
+
+    def __init__(self, stream):
+        self.stream, self.last = stream, b""
+
+    def read(self, size: int = -1) -> bytes:
+        chunk = self.stream.read(size)
+        self.last = (self.last + chunk)[-len(self.MARK):] if len(chunk) < 1024 else chunk[-1024:]
+        return chunk
+
+    def finish(self) -> None:
+        """Read to the end, which checks the checksum; raise if the archive is cut."""
+        while self.read(CHUNK_BYTES):
+            pass
+        if self.last != self.MARK:
+            raise tarfile.ReadError("the archive has no end mark")
+
+
 def archive_records(path: str) -> Iterator[tuple]:
     """Every record of every file member of one gzip tar archive, in archive order."""
+    try:
+        yield from _whole_archive(path)
+    except (EOFError, gzip.BadGzipFile, tarfile.TarError, zlib.error, UnicodeDecodeError) as error:
+        raise UnreadableArchive(f"{path}: {error}") from error
+
+
+def _whole_archive(path: str) -> Iterator[tuple]:
     archive = os.path.basename(re.sub(r"^file:(//)?", "", path))
-    with _local(path) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
+    with _local(path) as raw, gzip.GzipFile(fileobj=raw) as plain:
+        stream = _Ending(plain)
+        tar = tarfile.open(fileobj=stream, mode="r|")
         for member_no, info in enumerate(tar):
             if not info.isfile():
                 continue
             body = tar.extractfile(info)
             yield from member_records(body, archive, member_no, info.name)
+        stream.finish()
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

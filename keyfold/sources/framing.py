@@ -27,7 +27,7 @@ from keyfold.functions.text import entity_from_path, is_blank, strip_controls
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
-_CUT = r"\}\r?\n$"
+_CUT = r"\}\r?\n\z"
 
 MEMBER = ["archive", "member_no"]
 BLOCK = MEMBER + ["blk"]
@@ -161,8 +161,8 @@ def split_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
 def terminator_counts(lines: DataFrame) -> DataFrame:
     """Per member: occurrences of "}" followed by LF, and of "}" followed by CR LF."""
     return lines.groupBy(*MEMBER).agg(
-        F.count_if(F.col("text").rlike(r"\}\n$")).alias("lf_records"),
-        F.count_if(F.col("text").rlike(r"\}\r\n$")).alias("crlf_records"),
+        F.count_if(F.col("text").rlike(r"\}\n\z")).alias("lf_records"),
+        F.count_if(F.col("text").rlike(r"\}\r\n\z")).alias("crlf_records"),
     )
 
 

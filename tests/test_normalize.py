@@ -1,9 +1,10 @@
 """Entity projections on small records written for the test."""
 
+import json
 import math
 import re
 
-
+from keyfold import specs as S
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
 
@@ -15,21 +16,21 @@ def _rows(spark, entity, docs):
         [("t.tar.gz", 1, i + 1, entity, d) for i, d in enumerate(docs)],
         "archive string, member_no int, record_no long, entity string, json string",
     )
-    out = N.normalize(check(df), entity).orderBy("record_no").collect()
+    out = N.normalize(check(df), entity).orderBy("record_no").drop(
+        "archive", "member_no", "record_no").collect()
     return [r.asDict() for r in out]
 
 
 def test_photos_keep_absent_and_empty_apart(spark):
+    values = {"absent": "", "null": ', "%s": null', "empty": ', "%s": ""', "text": ', "%s": "\\u00fc"'}
+    cases = [(c, l) for c in values for l in values]
+    fill = lambda kind, name: values[kind] % name if "%s" in values[kind] else ""
     rows = _rows(spark, "photos", [
-        '{"caption": "Pizza", "photo_id": "p1", "business_id": "b1", "label": "food"}',
-        '{"caption": "", "photo_id": "p2", "business_id": "b1", "label": "food"}',
-        '{"caption": "", "photo_id": "p3", "business_id": "b1", "label": ""}',
-        '{"photo_id": "p4", "business_id": "b1", "label": "inside"}',
-        '{"photo_id": "p5", "business_id": "b1"}',
-    ])
-    assert [(r["caption"], r["label"]) for r in rows] == [
-        ("Pizza", "food"), ("", "food"), ("", ""), (None, "inside"), (None, None)
-    ]
+        f'{{"photo_id": "{c}-{l}", "business_id": "shop"{fill(l, "label")}{fill(c, "caption")}}}'
+        for c, l in cases])
+    want = {"absent": None, "null": None, "empty": "", "text": "ü"}
+    assert [(r["photo_id"], r["caption"], r["label"]) for r in rows] == [
+        (f"{c}-{l}", want[c], want[l]) for c, l in cases]
 
 
 def test_business_all_columns(spark):
@@ -76,13 +77,12 @@ def test_checkin_one_row_per_leaf(spark):
     assert len({r["checkin_id"] for r in rows}) == 3
 
 
-def test_review_missing_stars_and_escapes(spark):
-    rows = _rows(spark, "review", [
-        '{"review_id": "r 1", "user_id": "u", "business_id": "b", "date": "2020-01-01",'
-        ' "text": "line\\nnext", "useful": 1, "funny": 2, "cool": 3}',
-    ])
-    assert rows[0]["stars"] is None and rows[0]["text"] == "line\nnext"
-    assert rows[0]["review_id"] == "r 1"
+def test_review_keeps_every_field_and_decodes_escapes(spark):
+    full = {"review_id": "rév/9", "user_id": "guest", "business_id": "inn", "stars": 2,
+            "date": "1999-12-31", "text": 'tab\t "quoted" \\ line\u2028', "useful": 70, "funny": 0,
+            "cool": 41}
+    rows = _rows(spark, "review", [json.dumps(full), json.dumps({**full, "stars": None})])
+    assert rows == [full, {**full, "stars": None}]
 
 
 def test_tip_defaults_and_id(spark):
@@ -95,18 +95,17 @@ def test_tip_defaults_and_id(spark):
     assert all(UUID.match(r["tip_id"]) for r in rows)
 
 
-def test_user_joins_and_sentinels(spark):
-    rows = _rows(spark, "user", [
-        '{"user_id": "u1", "name": "A", "review_count": 1, "yelping_since": "2010-01-01",'
-        ' "friends": ["f1", "f2", "f1"], "useful": 2, "funny": 3, "cool": 4, "fans": 5,'
-        ' "elite": [2010, 2012], "average_stars": 3.5, "compliment_hot": 6}',
-        '{"user_id": "u2", "friends": [], "elite": [2011, null]}',
-    ])
-    a, b = rows
-    assert (a["friends"], a["elite"], a["compliment_hot"], a["compliment_more"]) == (
-        "f1,f2,f1", "2010,2012", 6, -1)
-    assert (b["name"], b["friends"], b["elite"], b["fans"]) == ("None", "", "2011,null", -1)
-    assert math.isnan(b["average_stars"])
+def test_user_columns_each_keep_their_own_value(spark):
+    spec = S.SPECS["user"]
+    full = {"user_id": "guest", "name": "Zoë, Jr", "yelping_since": "1987-06-05",
+            "average_stars": 1.25, "friends": ["b", "a,c", "b"], "elite": [1999, None]}
+    counters = [c for c, _ in spec.columns if c not in full]
+    full |= {c: 1000 - 7 * i for i, c in enumerate(counters)}
+    whole, bare = _rows(spark, "user", [json.dumps(full), '{"user_id": "new", "friends": null}'])
+    assert whole == {**full, "friends": "b,a,c,b", "elite": "1999,null"}
+    assert math.isnan(bare.pop("average_stars"))
+    assert bare == {**dict.fromkeys(counters, -1), "user_id": "new", "name": "None",
+                    "yelping_since": "None", "friends": "", "elite": ""}
 
 
 def test_normalizers_need_no_shuffle(spark):
