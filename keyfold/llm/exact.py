@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.tables import binary, by_batches, saved, with_columns
+from keyfold.llm.tables import binary, bundled, by_batches, saved, unbundled, with_columns
 
 #: Bits of the hash by which buckets can split; entries are counted per value of them.
 MOST_BITS = 16
@@ -190,9 +190,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES,
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each group of equal texts, and its columns as they were."""
-    marked = exact_duplicates(docs.select(
-        "doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")))
-    return marked.where("kept").select("whole.*")
+    marked = exact_duplicates(bundled(docs, "doc_id", "text"))
+    return unbundled(marked.where("kept"), docs, "doc_id", "text")
 
 
 def duplicate_report(spark, data_dir: str) -> DataFrame:

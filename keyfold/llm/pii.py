@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import saved, table
+from keyfold.llm.tables import bundled, saved, table, unbundled
 
 ROUNDS = 3
 #: A pattern counts from this many different values of one kind on, and is trusted where
@@ -207,8 +207,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """`docs` with each span of its texts replaced by its kind in brackets; of spans that
     overlap, the first, and of those the longest, names the whole.  Texts without spans,
     null ones too, and all other columns stay as they are."""
-    whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"))
-    found = find_personal_data(whole)
+    found = find_personal_data(bundled(docs, "text"))
     names = F.array(*[F.lit(f"[{k.name.upper()}]") for k in KINDS])
     order = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"], (-s["end"]).alias("last"), s["kind"])))
@@ -224,8 +223,7 @@ def redact(docs: DataFrame) -> DataFrame:
     clean = F.aggregate(order, begin, add, lambda a: F.concat(
         a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
-    return found.withColumn("clean", text).select(*[
-        (F.col("clean") if c == "text" else F.col("whole")[c]).alias(c) for c in docs.columns])
+    return unbundled(found.withColumn("text", text), docs, "text")
 
 
 def personal_data_report(spark, data_dir: str) -> DataFrame:

@@ -40,6 +40,18 @@ def with_columns(df: DataFrame, added: DataFrame, names: list[str]) -> DataFrame
     return added.select(*[F.col("row")[c].alias(c) for c in kept], *names)
 
 
+def bundled(docs: DataFrame, *apart: str) -> DataFrame:
+    """The columns `apart`, and all others in one struct where no name can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in apart]
+    return docs.select(*apart, F.struct(F.lit(True).alias("-"), *others).alias("others"))
+
+
+def unbundled(df: DataFrame, docs: DataFrame, *apart: str) -> DataFrame:
+    """The columns of `docs` again."""
+    return df.select(*[
+        F.col(c) if c in apart else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 _SHIPPED: set[str] = set()
 
 
