@@ -17,6 +17,7 @@ overlap is counted.  Tiles report a spanning forest of the links, never all pair
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.components import components
-from keyfold.llm.tables import binary, by_batches, saved, table
+from keyfold.llm.tables import binary, by_batches, saved, slices, table
 
 ORDERS = 3
 #: Shingles that the documents of one tile hold together, about.
@@ -92,102 +93,137 @@ def prefix(tokens: np.ndarray, percent: int, order: int) -> np.ndarray:
     return np.partition(keys, n - 1)[:n]
 
 
-@functools.lru_cache(maxsize=4096)
-def _size_class(size: int) -> tuple[int, int]:
-    """The range [low, high) of set sizes that `size` is in."""
-    low = 1
-    while True:
-        high = max(low + 1, low * 5 // 4)
-        if size < high:
-            return low, high
-        low = high
+def _class_lows() -> np.ndarray:
+    """Set sizes at which the size classes begin, each about a quarter above the last."""
+    lows = [1]
+    while lows[-1] < 1 << 40:
+        lows.append(max(lows[-1] + 1, lows[-1] * 5 // 4))
+    return np.array(lows)
 
 
-def part_bounds(high: int, percent: int) -> tuple[int, int]:
-    """(parts, parts in which similar sets agree at least) for sets of under `high`."""
-    differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
+#: Class c holds the sizes from _LOWS[c] to below _LOWS[c + 1]; there are fewer than 256.
+_LOWS = _class_lows()
+
+
+def part_bounds(size_class: int, percent: int) -> tuple[int, int]:
+    """(parts, parts in which similar sets agree at least) for sets of a class."""
+    differ = 2 * (int(_LOWS[size_class + 1]) - 1) * (100 - percent) // (100 + percent)
     parts = differ + 1 + differ // 4
     return parts, parts - differ
 
 
 def part_keys(tokens: np.ndarray, percent: int) -> list[tuple[int, np.ndarray, bytes]]:
     """(class, keys, a byte for each part) for every size class that the larger set of a
-    similar pair can be in.
+    similar pair can be in; a key's lowest byte is the class.
 
     Any two sets with 100 * |both| >= percent * |either| share a key in the class of the
     larger one, and there agree in as many bytes as part_bounds says."""
     size, out = len(tokens), []
     orders = [mixed(tokens, o) for o in range(1, ORDERS)]
     whole = mixed(tokens, ORDERS)
-    low, high = _size_class(size)
-    while low <= 100 * size // percent:
-        parts, agreeing = part_bounds(high, percent)
+    number = int(np.searchsorted(_LOWS, size, side="right")) - 1
+    while _LOWS[number] <= 100 * size // percent:
+        parts, agreeing = part_bounds(number, percent)
         # tokens are sorted, so the ones of a part stand together
         part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         begin = np.flatnonzero(np.diff(part, prepend=np.uint64(parts + 1)))
-        key = tokens[begin] + part[begin] * _ODD[40] + np.uint64(high)
+        key = tokens[begin] + part[begin] * _ODD[40]
         for i, keys in enumerate(orders):
             key = mixed(key) + np.minimum.reduceat(keys, begin) * _ODD[41 + i]
         content = np.zeros(parts, np.uint8)
         content[part[begin].astype(np.int64)] = np.add.reduceat(whole, begin) >> np.uint64(56)
         if parts - len(begin) >= agreeing:
             # all agreeing parts may be empty, in the other set too
-            key = np.concatenate([key, prefix(tokens, percent, 0) + np.uint64(high)])
-        out.append((high, key.view(np.int64), content.tobytes()))
-        low, high = _size_class(high)
+            key = np.concatenate([key, prefix(tokens, percent, 0)])
+        key = (key & ~np.uint64(255)) | np.uint64(number)
+        out.append((number, key.view(np.int64), content.tobytes()))
+        number += 1
     return out
 
 
-def _signatures(words: int, percent: int):
+def _marks(words: int):
+    """(doc_id, text) -> the size of each text's set and two sums that tell sets apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(binary(batch.column(1))):
+                sets = [shingles(text, words) for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(texts)),
+                     *(pa.array(own, pa.int64()) for own in (
+                         [len(s) for s in sets],
+                         [int(s.sum().view(np.int64)) for s in sets],
+                         [int(mixed(s).sum().view(np.int64)) for s in sets]))],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b"])
+    return run
+
+
+def _keys(words: int, percent: int):
+    """(doc_id, text) -> (key, node)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(binary(batch.column(1))):
+                found = [[keys for _, keys, _ in part_keys(tokens, percent)] if len(tokens) else []
+                         for tokens in (shingles(text, words) for text in texts)]
+                node = np.repeat(np.asarray(batch.column(0))[start:start + len(texts)],
+                                 [sum(map(len, own)) for own in found])
+                flat = [keys for own in found for keys in own] or [np.empty(0, np.int64)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(flat)), pa.array(node)], names=["key", "node"])
+    return run
+
+
+def _contents(words: int, percent: int):
+    """(doc_id, text) -> (node, class, content)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            texts = binary(batch.column(1))
-            rows, first = [], {}
-            for i, doc in enumerate(ids):
-                tokens = shingles(texts[i].as_py() or b"", words)
-                own = (len(tokens), int(tokens.sum().view(np.int64)),
-                       int(mixed(tokens).sum().view(np.int64)))
-                rows.append((doc, *own, None, None, None))
-                if len(tokens) and doc is not None:
-                    # of equal sets, the smallest doc_id of the batch carries the keys
-                    seen = first.setdefault(own, [doc, None])
-                    seen[0] = min(doc, seen[0])
-                    seen[1] = seen[1] or part_keys(tokens, percent)
-            for own, (doc, found) in first.items():
-                rows += [(doc, *own, high, keys, content) for high, keys, content in found]
-            lengths = [0 if r[5] is None else len(r[5]) for r in rows]
-            flat = [r[5] for r in rows if r[5] is not None] or [np.empty(0, np.int64)]
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                pa.array(np.concatenate(flat)))
-            doc, size, sum_a, sum_b, high, _, content = zip(*rows) if rows else [[]] * 7
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in (doc, size, sum_a, sum_b, high)), lists,
-                 pa.array(content, pa.binary())],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "class", "keys", "content"])
+            for start, texts in slices(binary(batch.column(1))):
+                rows = [(doc, number, content)
+                        for doc, text in zip(ids[start:], texts)
+                        if len(tokens := shingles(text, words))
+                        for number, _, content in part_keys(tokens, percent)]
+                cols = list(zip(*rows)) or [[]] * 3
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int64(), pa.binary()))],
+                    names=["node", "class", "content"])
     return run
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, class, node) sorted by key -> the rows whose key another row has too."""
-    held = np.empty((0, 3), np.int64)  # the last row, until the next one is known
-    known = False  # whether an earlier row has the held row's key
-    for batch in batches:
-        if not len(batch):
+    """(key, node) sorted by key -> (company, class, node, first) of the rows whose
+    key another row has too.
+
+    Keys that the same nodes share give one company, so similar documents meet once and
+    not once for each key.  Nodes with a key that too many share come with the first of
+    them instead."""
+    held = np.empty((0, 2), np.int64)  # rows of the last key, until all of them are known
+    crowd, first = None, 0  # a key that too many share, and its first node
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held = np.concatenate([held, np.stack([np.asarray(c) for c in batch.columns], axis=1)])
+        if not len(held):
             continue
-        rows = np.concatenate([held, np.stack([np.asarray(c) for c in batch.columns], axis=1)])
-        same = rows[1:, 0] == rows[:-1, 0]
-        met = np.append(same, False) | np.append(known, same)
-        known = bool(met[-1])
-        yield _columns(rows[:-1][met[:-1]], ["key", "class", "node"])
-        held = rows[-1:]
-    if known:
-        yield _columns(held, ["key", "class", "node"])
-
-
-def _columns(rows: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names)
+        key, node = held.T
+        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        size = np.diff(begin, append=len(held))
+        company = np.add.reduceat(mixed(node.view(np.uint64) + np.uint64(1)), begin).view(np.int64)
+        firsts = node[begin]
+        if key[0] == crowd:
+            firsts[0] = first
+        crowded = (size > MOST_COMPARED) | (key[begin] == crowd)
+        done = np.ones(len(begin), bool)
+        if batch is not None and not crowded[-1]:
+            done[-1] = False
+        if crowded[-1]:
+            crowd, first = int(key[-1]), int(firsts[-1])
+        give = np.repeat(done & (crowded | (size > 1)), size)
+        alone = ~np.repeat(crowded, size)[give]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(alone, np.repeat(company, size)[give], 0)),
+             pa.array(key[give] & 255), pa.array(node[give]),
+             pa.array(np.repeat(firsts, size)[give], mask=alone)],
+            names=["key", "class", "node", "first"])
+        held = held[np.repeat(~done, size)]
 
 
 def agreeing(contents: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -214,7 +250,7 @@ def _agreements(percent: int):
         current, nodes, contents = None, [], []
 
         def close() -> None:
-            if len(nodes) < 2 or not contents:
+            if len(nodes) < 2:
                 return
             least = part_bounds(current[1], percent)[1]
             table = np.frombuffer(b"".join(contents), np.uint8).reshape(len(nodes), -1)
@@ -229,14 +265,8 @@ def _agreements(percent: int):
                 if (key, size) != current:
                     close()
                     current, nodes, contents = (key, size), [], []
-                if len(nodes) < MOST_COMPARED:
-                    nodes.append(node)
-                    contents.append(content)
-                else:
-                    if contents:  # too many: all stay with the first
-                        found.extend((nodes[0], n) for n in nodes[1:])
-                        contents = []
-                    found.append((nodes[0], node))
+                nodes.append(node)
+                contents.append(content)
             yield _edges(found)
         close()
         yield _edges(found)
@@ -338,28 +368,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     each.  An empty table gives an empty result; other columns are left out.
     """
     docs = docs.select("doc_id", "text")
-    marked = saved(docs.transform(by_batches, _signatures(words, percent),
-        "doc_id long, n_shingles long, sum_a long, sum_b long, class long, keys array<long>, "
-        "content binary"), "shingles")
+    marked = saved(docs.transform(
+        by_batches, _marks(words), "doc_id long, n_shingles long, sum_a long, sum_b long"), "sets")
     same = ["n_shingles", "sum_a", "sum_b"]
     # one node for each distinct set: its smallest doc_id
-    nodes = marked.where("class is not null").groupBy(*same, "class").agg(
-        F.min(F.struct("doc_id", "keys")).alias("node"))
-    meetings = (
-        nodes.select(F.explode("node.keys").alias("key"), "class",
-                     F.col("node.doc_id").alias("node"))
-        .repartition("key").sortWithinPartitions("key", "class")
-        .transform(by_batches, _meetings, "key long, class long, node long")
-    )
-    contents = marked.where("class is not null").select(
-        F.col("doc_id").alias("node"), "class", "content")
+    nodes = marked.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
+        F.min("doc_id").alias("doc_id"))
+    met = saved(
+        docs.join(nodes, "doc_id", "left_semi")
+        .transform(by_batches, _keys(words, percent), "key long, node long")
+        .repartition("key").sortWithinPartitions("key")
+        .transform(by_batches, _meetings, "key long, class long, node long, first long")
+        .distinct(), "meetings")
+    compared = met.where("first is null")
+    contents = docs.join(
+        compared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"
+    ).transform(by_batches, _contents(words, percent), "node long, class long, content binary")
     agreements = (
-        meetings.join(contents, ["node", "class"]).select("key", "class", "node", "content")
+        compared.join(contents, ["node", "class"]).select("key", "class", "node", "content")
         .repartition("key").sortWithinPartitions("key", "class", "node")
         .transform(by_batches, _agreements(percent), "a long, b long")
+        .unionByName(met.where("first is not null").select(
+            F.col("first").alias("a"), F.col("node").alias("b")))
     )
     clusters = saved(components(agreements).withColumnRenamed("id", "doc_id"), "clusters")
-    sizes = marked.where("class is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    sizes = marked.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     blocks = clusters.join(sizes, "doc_id").groupBy("component").agg(
         F.ceil(F.sum("n") * 2 / F.lit(tile_shingles)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -378,7 +411,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         .transform(by_batches, _verified(words, percent), "a long, b long")
     )
     linked = components(links)
-    marked = marked.where("class is null")  # the documents themselves
     groups = marked.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     groups = groups.join(linked, F.col("first") == F.col("id"), "left").where(

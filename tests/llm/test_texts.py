@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("keyfold.llm")
@@ -99,6 +100,25 @@ def test_near_duplicates_match_brute_force(spark, words, percent, tile):
     assert got == brute_components(rows, words, percent)
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 2, 5, 100])
+def test_meetings_keep_every_company_once_joined(monkeypatch, rows_per_batch):
+    monkeypatch.setattr(neardup, "MOST_COMPARED", 3)
+    keys = {256: [1, 2], 512: [3], 768: [2, 1], 1024: [5, 6, 7, 8, 9], 1280: [4, 1, 2], 1536: [9]}
+    rows = [(key, node) for key, nodes in keys.items() for node in nodes]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + rows_per_batch])],
+                                          names=["key", "node"])
+               for i in range(0, len(rows), rows_per_batch)]
+    out = {tuple(r.values()) for b in neardup._meetings(iter(batches)) for r in b.to_pylist()}
+    companies = {}
+    for company, _, node, first in out:
+        companies.setdefault((company, first), set()).add(node)
+    # the two keys of nodes 1 and 2 give one company; too many nodes stay with their first
+    assert sorted(map(sorted, (n for (_, f), n in companies.items() if f is None))) == [
+        [1, 2], [1, 2, 4]]
+    assert set().union(*(n for (_, f), n in companies.items() if f == 5)) == {5, 6, 7, 8, 9}
+    assert len(companies) == 3
+
+
 def test_near_duplicates_of_odd_rows(docs, spark):
     found = neardup.near_duplicates(docs).collect()
     assert len(found) == len(ROWS)
