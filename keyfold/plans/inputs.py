@@ -11,8 +11,6 @@ The inputs are Parquet tables in one folder:
 from __future__ import annotations
 
 import functools
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,27 +18,29 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import is_known_entity, untag
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
-from keyfold.session import materialized
+from keyfold.session import fingerprint, materialized
 from keyfold.sources.framing import split_records
 
-_BUILT: dict[tuple, DataFrame] = {}
+TABLES = ("dump_lines", "dump_members", "feed_lines", "load_runs")
+
+_BUILT: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def reused(fn):
-    """Build a derived DataFrame once per session, input folder and arguments.
+    """Build a derived DataFrame once per session, input folder and arguments, and again
+    when an input table was replaced.
 
-    The input tables are read-only, so the plan (not its data) can be shared by every
-    job of the application; building large plans is itself costly on the driver.
+    The plan (not its data) is shared by every job of the application; building large
+    plans is itself costly on the driver.
     """
 
     @functools.wraps(fn)
     def wrapper(spark: SparkSession, data_dir: str, *args):
-        key = (fn.__name__, id(spark), os.path.abspath(data_dir), args)
-        df = _BUILT.get(key)
-        if df is None:
-            df = fn(spark, data_dir, *args)
-            _BUILT[key] = df
-        return df
+        key = (fn.__name__, id(spark), data_dir, args)
+        state = input_key(spark, data_dir, *TABLES)
+        if key not in _BUILT or _BUILT[key][0] != state:
+            _BUILT[key] = state, fn(spark, data_dir, *args)
+        return _BUILT[key][1]
 
     return wrapper
 
@@ -60,15 +60,9 @@ RECORDS_SCHEMA = (
 )
 
 
-def input_key(data_dir: str, *names: str) -> str:
-    """A name that changes when the named input tables change (path, size, time)."""
-    parts = [os.path.abspath(data_dir)]
-    for n in names:
-        f = os.path.join(data_dir, f"{n}.parquet")
-        if os.path.exists(f):
-            st = os.stat(f)
-            parts.append(f"{n}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+def input_key(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name that changes when one of the named input tables is replaced."""
+    return fingerprint(spark, *(f"{data_dir.rstrip('/')}/{n}.parquet" for n in names))
 
 
 @reused
@@ -80,7 +74,7 @@ def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     every later job reads that table."""
     return materialized(
         spark, split_records(table(spark, data_dir, "dump_lines")),
-        f"records-{input_key(data_dir, 'dump_lines')}", RECORDS_SCHEMA,
+        f"records-{input_key(spark, data_dir, 'dump_lines')}", RECORDS_SCHEMA,
         sort_by=("entity", "archive", "member_no", "record_no"),
     )
 
@@ -95,7 +89,7 @@ def checked_dump(spark: SparkSession, data_dir: str, entity: str | None = None)
     checked = materialized(
         spark,
         check(dump_records(spark, data_dir).where(is_known_entity(F.col("entity")))),
-        f"checked-{input_key(data_dir, 'dump_lines')}",
+        f"checked-{input_key(spark, data_dir, 'dump_lines')}",
         sort_by=("entity", "archive", "member_no", "record_no"),
     )
     return checked.where(F.col("entity") == entity) if entity else checked
@@ -125,7 +119,7 @@ def checked_feed(spark: SparkSession, data_dir: str, entity: str | None = None)
     """Routed feed lines, parsed and checked, written once per input like the dump's."""
     checked = materialized(
         spark, check(routed_feed(spark, data_dir), json_col="payload"),
-        f"checked-feed-{input_key(data_dir, 'feed_lines')}",
+        f"checked-feed-{input_key(spark, data_dir, 'feed_lines')}",
         sort_by=("entity", "seq_no"),
     )
     return checked.where(F.col("entity") == entity) if entity else checked

@@ -19,9 +19,7 @@ is a distributed Spark job.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -167,12 +165,13 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
 
 def store_for(spark: SparkSession, data_dir: str, name: str = "loads") -> TableStore:
     """The store of loads from one input folder, kept below the shared work root so
-    that later jobs read the same committed tables instead of loading again."""
+    that later jobs read the same committed tables instead of loading again.  Replaced
+    input tables get a store of their own."""
+    from keyfold.plans import inputs as I
     from keyfold.session import work_dir
 
-    tag = os.path.basename(os.path.normpath(data_dir)).replace(".", "_")
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return TableStore(spark, work_dir(spark, f"{name}-{tag}-{key}", unique=False))
+    key = I.input_key(spark, data_dir, "dump_lines", "dump_members", "load_runs")
+    return TableStore(spark, work_dir(spark, f"{name}-{key}", unique=False))
 
 
 # --- jobs over the input folder --------------------------------------------------------

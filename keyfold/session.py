@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -68,6 +69,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A name that changes when a file or folder at one of the paths is replaced: from
+    full path, size, number of files and time, as the file system that holds it says."""
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        parts.append(fs.makeQualified(p).toString())
+        if fs.exists(p):
+            held = fs.getContentSummary(p)
+            parts.append(f"{held.getLength()}:{held.getFileCount()}:"
+                         f"{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 def materialized(spark: SparkSession, df: DataFrame, name: str, schema: str | None = None,
                  sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` once as a Parquet table named `name` below the shared work root and

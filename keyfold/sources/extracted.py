@@ -28,7 +28,9 @@ def extracted_lines(spark: SparkSession, root: str, manifest: DataFrame | None =
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(base)
     )
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    # the path comes percent-encoded, with a plus sign as itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"^file:(//)?", "")
     rel = F.substring(path, len(base.replace("file://", "").replace("file:", "")) + 2,
                       1 << 30)
     if archive is None:

@@ -78,3 +78,16 @@ def test_extracted_reader_across_splits(spark, tmp_path):
     names = sorted(BODIES)
     # without a listing, members are numbered by path order within the archive
     assert got == _expected("arc.tar.gz", [(i, n) for i, n in enumerate(names)])
+
+
+def test_extracted_reader_finds_members_with_unusual_names(spark, tmp_path):
+    names = ["a b/tip.json", "c+d/tip.json", "e%20f/tip.json", "é/tip.json"]
+    for name in names:
+        path = tmp_path / "arc.tar.gz" / name
+        os.makedirs(path.parent)
+        path.write_text('{"a": 1}\n')
+    listing = spark.createDataFrame(
+        [("arc.tar.gz", name, i) for i, name in enumerate(names)],
+        "archive string, member string, member_no int")
+    got = read_extracted(spark, str(tmp_path), listing).collect()
+    assert {(r.member_no, r.member) for r in got} == set(enumerate(names))
