@@ -50,10 +50,10 @@ def row_bytes(entity: str) -> Column:
     return total.cast("bigint")
 
 
-def same_values(a: str, b: str, columns: Sequence[str]) -> Column:
-    """Whole-row equality of two aliased rows over `columns`, NULL equal to NULL and NaN
-    equal to NaN (Spark's <=> already treats NaN as equal to NaN)."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
+def clock_micros(time: Column) -> Column:
+    """Microseconds since 1970 of a time without zone, in any session time zone."""
+    return (
+        F.datediff(time, F.lit("1970-01-01").cast("date")) * F.lit(86_400_000_000)
+        + (F.hour(time) * 60 + F.minute(time)).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), time) * F.lit(1_000_000)).cast("bigint")
+    ).cast("bigint")

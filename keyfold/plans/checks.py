@@ -10,6 +10,7 @@ partition key never moves as a whole.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,8 @@ from keyfold import specs as S
 from keyfold.operators.upsert import key_text, row_bytes
 from keyfold.plans import loads as L
 
+LOG = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 30
 TOP_PARTITIONS = 10
 QUANTILES = (0.5, 0.9, 0.99)
@@ -130,6 +133,33 @@ def largest(tables: Mapping[str, DataFrame], n: int = TOP_PARTITIONS) -> DataFra
     return _each(tables, build)
 
 
+def definitions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type and place in the primary key of every column, and how many of the table's
+    rows hold NULL or the column's default there."""
+
+    def build(name: str, df: DataFrame) -> DataFrame:
+        spec = S.SPECS[name]
+
+        def described(column):
+            c, kind = column.name, column.dataType
+            default = F.lit(0).cast("bigint")
+            if c in spec.defaults:
+                default = F.count_if(F.col(c).eqNullSafe(F.lit(spec.defaults[c]).cast(kind)))
+            place = spec.key.index(c) + 1 if c in spec.key else None
+            return F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(kind.simpleString().upper()).alias("data_type"),
+                F.lit(place).cast("int").alias("key_position"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col(c).isNull()).alias("nulls"),
+                default.alias("defaults"))
+
+        found = df.agg(F.array(*[described(f) for f in df.schema]).alias("columns"))
+        return found.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return _each(tables, build)
+
+
 # --- jobs over the tables written by the load job ---------------------------------------
 
 
@@ -146,8 +176,18 @@ def _loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of each stored table in key order (fails if a table is missing)."""
-    return preview(_loaded(spark, data_dir))
+    """The first rows of each stored table in key order (fails if a table is missing);
+    the tables' definitions go to the log."""
+    tables = _loaded(spark, data_dir)
+    for name, df in tables.items():
+        LOG.info("table %s, primary key (%s): %s", name, ", ".join(S.SPECS[name].key),
+                 df.schema.simpleString())
+    return preview(tables)
+
+
+def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the stored tables (fails if one is missing)."""
+    return definitions(_loaded(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,26 +20,24 @@ is a distributed Spark job.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold import specs as S
 from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import check
+from keyfold.plans.loads import union_all
+from keyfold.session import work_dir
 from keyfold.sources.archives import UnreadableArchive
-from keyfold.tables import TableStore
+from keyfold.tables import TableStore, clustered
 
 LOG = logging.getLogger(__name__)
 
-REPORT_SCHEMA = (
-    "load_id bigint, table_name string, status string, read bigint, bad bigint, "
-    "rows_after bigint"
-)
-
 
 class RefusedLoad(Exception):
     """A load request that cannot run: no archive path, or no such archive."""
@@ -59,10 +57,11 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
              records: DataFrame, on_error: str = "quarantine") -> dict:
     """Load one archive's records into the store and commit; returns per-table counts.
 
-    The archive is read once: its records are kept (memory, then disk) for the run, and
+    One task reads an archive, so its records are spread over all cores first.  The
+    archive is read once: its records are kept (memory, then disk) for the run, and
     the checked records of the six entities likewise, while the six tables, the
     quarantine and the unknown-entity counts are written from them."""
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    records = records.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     checked = check(records.where(is_known_entity(F.col("entity"))), on_error=on_error)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     attempt = store.new_attempt()
@@ -97,21 +96,6 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
     return counts
 
 
-def table_sizes(store: TableStore) -> dict[str, int]:
-    """Row counts of the six tables, computed in one job.
-
-    A table holds one row per primary key of its current epoch's committed rows, so its
-    size is the number of distinct keys in the log: an aggregate, with no need to pick
-    the winning rows."""
-    counts = None
-    for e in S.ENTITIES:
-        keys = store.log(e).select(*S.SPECS[e].key).distinct()
-        c = keys.agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("t"), "n")
-        counts = c if counts is None else counts.unionByName(c)
-    found = {r["t"]: int(r["n"]) for r in counts.collect()}
-    return {e: found.get(e, 0) for e in S.ENTITIES}
-
-
 def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
               known_archives: DataFrame, read_archive: Callable[[str], DataFrame],
               on_error: str = "quarantine") -> DataFrame:
@@ -121,27 +105,26 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
     member, record_no, entity, json); `known_archives` lists the archives that exist.
     """
     known = {r["archive"] for r in known_archives.select("archive").distinct().collect()}
-    finished = store.all_reports()
-    report = []
-    sizes: dict[str, int] | None = None
-    for request in ordered_requests(load_runs):
-        load_id = int(request["load_id"])
-        archive = request["archive"]
+    finished = {r["load_id"] for r in store.runs().select("load_id").distinct().collect()}
+    for run, request in enumerate(ordered_requests(load_runs), start=1):
+        load_id, archive = int(request["load_id"]), request["archive"]
         if load_id in finished:
-            report.extend(finished[load_id])
-            sizes = {r[1]: r[5] for r in finished[load_id]}
             continue
         counts: dict = {}
+        action, seconds = "none", None
+        epoch, load_no = store.state()
         try:
             if archive == "":
                 raise RefusedLoad("refused_empty_path", f"load {load_id}: empty archive path")
             if archive not in known:
                 raise RefusedLoad("missing_archive", f"load {load_id}: no archive {archive!r}")
-            epoch, last_load = store.state()
-            new_epoch = epoch + 1 if request["update_schema"] or epoch == 0 else epoch
-            counts = load_one(spark, store, request, last_load + 1, new_epoch,
+            fresh = request["update_schema"] or epoch == 0
+            begun = time.perf_counter()
+            counts = load_one(spark, store, request, load_no + 1, epoch + fresh,
                               read_archive(archive), on_error)
-            status = "loaded"
+            seconds = time.perf_counter() - begun
+            action = "kept" if not fresh else "recreated" if epoch else "created"
+            epoch, load_no, status = epoch + fresh, load_no + 1, "loaded"
         except RefusedLoad as refused:
             LOG.error("refused load request: %s", refused)
             status = refused.status
@@ -151,16 +134,27 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
                 raise
             LOG.error("load %s: unreadable archive %r", load_id, archive)
             status = "unreadable_archive"
-        if status == "loaded" or sizes is None:
-            sizes = table_sizes(store)
-        rows = [
-            (load_id, e, status, *(counts.get(e, (0, 0)) if status == "loaded" else (0, 0)),
-             sizes[e])
+        store.log_run([
+            (run, load_id, e, status, action, *counts.get(e, (0, 0)), epoch, load_no, seconds)
             for e in S.ENTITIES
-        ]
-        store.save_report(load_id, rows)
-        report.extend(rows)
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        ])
+    return run_report(store).select(
+        "load_id", "table_name", "status", "read", "bad", "rows_after")
+
+
+def run_report(store: TableStore) -> DataFrame:
+    """The store's runs, with each table's row count after each of them (rows_after).
+
+    A table holds one row per key, so its size is the number of keys that the loads of
+    its epoch have brought so far."""
+    runs, new = store.runs().alias("r"), store.new_keys().alias("n")
+    so_far = (
+        (F.col("r.table_name") == F.col("n.table_name"))
+        & (F.col("r._epoch") == F.col("n._epoch")) & (F.col("n._load") <= F.col("r._load"))
+    )
+    columns = [F.col(f"r.{c}") for c in runs.columns]
+    return runs.join(new, so_far, "left").groupBy(*columns).agg(
+        F.coalesce(F.sum("new_keys"), F.lit(0)).alias("rows_after"))
 
 
 def store_for(spark: SparkSession, data_dir: str, name: str = "loads") -> TableStore:
@@ -168,7 +162,6 @@ def store_for(spark: SparkSession, data_dir: str, name: str = "loads") -> TableS
     that later jobs read the same committed tables instead of loading again.  Replaced
     input tables get a store of their own."""
     from keyfold.plans import inputs as I
-    from keyfold.session import work_dir
 
     key = I.input_key(spark, data_dir, "dump_lines", "dump_members", "load_runs")
     return TableStore(spark, work_dir(spark, f"{name}-{key}", unique=False))
@@ -240,39 +233,61 @@ def load_photos_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_table(spark, data_dir, "photos")
 
 
-def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored table: rows read back and distinct partition keys."""
+def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load request did to each table before it wrote: created it, emptied it
+    on request or kept it, with the rows this dropped and left."""
+    store, _ = load_all(spark, data_dir)
+    before = F.coalesce(
+        F.lag("rows_after").over(Window.partitionBy("table_name").orderBy("run")), F.lit(0))
+    emptied = F.col("action") == "recreated"
+    return run_report(store).withColumn("before", before).select(
+        "load_id", "table_name", "action",
+        F.when(emptied, F.col("before")).otherwise(0).alias("rows_dropped"),
+        F.when(emptied, 0).otherwise(F.col("before")).alias("rows_left"))
+
+
+def throughput(store: TableStore, load_runs: DataFrame, members: DataFrame) -> DataFrame:
+    """Records and uncompressed bytes per second of each load request, from the time that
+    the job itself measured; a refused request has no time."""
+    runs = store.runs().groupBy("load_id", "status", "seconds").agg(F.sum("read").alias("records"))
+    sizes = members.where(F.col("kind") == "file").groupBy("archive").agg(
+        F.sum("size_bytes").alias("bytes"))
+    out = load_runs.select("load_id", "archive").join(runs, "load_id").join(
+        sizes, "archive", "left")
+    size = F.when(F.col("status") == "loaded", F.coalesce("bytes", F.lit(0))).otherwise(0)
+    return out.select(
+        "load_id", "archive", "status", "records", size.alias("size_bytes"), "seconds",
+        (F.col("records") / F.col("seconds")).alias("records_per_second"),
+        (size / F.col("seconds")).alias("bytes_per_second"))
+
+
+def table_sink(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write each table's surviving rows to a table of their own, clustered by partition
+    key, and count what is read back: rows and distinct partition keys."""
     store, _ = load_all(spark, data_dir)
     frames = []
     for e in S.ENTITIES:
-        t = store.read(e)
-        frames.append(t.agg(
+        path = work_dir(spark, f"table-{e}")
+        clustered(store.read(e), S.SPECS[e]).write.format(fmt).save(path)
+        frames.append(spark.read.format(fmt).load(path).agg(
             F.lit(e).alias("table_name"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(S.SPECS[e].partition_key).alias("partition_keys"),
         ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, rerun the last run that loaded an archive, compare the tables."""
     from keyfold.plans.reports import reload_changes
 
-    store, report = load_all(spark, data_dir, store_for(spark, data_dir, "reload"))
-    loaded = [r for r in report.collect() if r["status"] == "loaded"]
+    store, _ = load_all(spark, data_dir, store_for(spark, data_dir, "reload"))
     epoch, last_load = store.state()
     before = {e: store.read(e, as_of_load=last_load) for e in S.ENTITIES}
-    if loaded:
-        last_id = loaded[-1]["load_id"]
-        request = store.journal().where(
-            (F.col("load_id") == last_id) & (F.col("kind") == "load")
-        ).orderBy(F.col("_load").desc()).first()
-        archive = request["source"]
-        rerun = {"load_id": int(last_id), "archive": archive}
+    last = store.journal().orderBy(F.col("_load").desc()).first()
+    if last is not None:
+        rerun = {"load_id": last["load_id"], "archive": last["source"]}
         load_one(spark, store, rerun, last_load + 1, epoch,
-                 dump_reader(spark, data_dir)(archive))
+                 dump_reader(spark, data_dir)(last["source"]))
     after = {e: store.read(e) for e in S.ENTITIES}
     return reload_changes(before, after)

@@ -58,30 +58,6 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def load_business_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "business")
-
-
-def load_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "user")
-
-
-def load_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "review")
-
-
-def load_tip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "tip")
-
-
-def load_checkin_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "checkin")
-
-
-def load_photos_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_table(spark, data_dir, "photos")
-
-
 def refused_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load requests that cannot run: an empty path or an archive that does not exist."""
     plan = I.load_plan(spark, data_dir).where(F.col("status") != I.LOADED)

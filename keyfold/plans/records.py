@@ -17,6 +17,7 @@ from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
 from keyfold.operators.validate import DOC, MERGED
 from keyfold.plans import inputs as I
+from keyfold.session import materialized
 from keyfold.sources.framing import line_defects, terminator_counts
 
 MEMBER = ["archive", "member_no"]
@@ -131,28 +132,33 @@ def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refused_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines without a tag or with a record that the checks refuse."""
+    def refused(lines: DataFrame, entity, reason) -> DataFrame:
+        return lines.select(
+            F.lit("feed").alias("source"), F.lit(None).cast("string").alias("archive"),
+            F.lit(None).cast("int").alias("member_no"), F.col("seq_no").alias("record_no"),
+            entity.alias("entity"), reason.alias("reason"), F.col("line").alias("raw"))
+
+    untagged = I.untagged_feed(spark, data_dir).where(F.col("tag").isNull())
+    bad = I.checked_feed(spark, data_dir).where(~F.col("valid"))
+    return refused(untagged, F.lit(""), F.lit("untagged")).unionByName(
+        refused(bad, F.col("entity"), F.col("reason")))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused record of the dump and of the feed, with its reason and raw text."""
     dump = I.checked_dump(spark, data_dir).where(~F.col("valid")).select(
         F.lit("dump").alias("source"), "archive", "member_no", "record_no", "entity",
         "reason", F.col("json").alias("raw"),
     )
-    untagged = I.untagged_feed(spark, data_dir).where(F.col("tag").isNull()).select(
-        F.lit("feed").alias("source"), F.lit(None).cast("string").alias("archive"),
-        F.lit(None).cast("int").alias("member_no"), F.col("seq_no").alias("record_no"),
-        F.lit("").alias("entity"), F.lit("untagged").alias("reason"),
-        F.col("line").alias("raw"),
-    )
-    bad_feed = I.checked_feed(spark, data_dir).where(~F.col("valid")).select(
-        F.lit("feed").alias("source"), F.lit(None).cast("string").alias("archive"),
-        F.lit(None).cast("int").alias("member_no"), F.col("seq_no").alias("record_no"),
-        "entity", "reason", F.col("line").alias("raw"),
-    )
-    return dump.unionByName(untagged).unionByName(bad_feed)
+    return dump.unionByName(refused_feed_lines(spark, data_dir))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_rows(spark, data_dir)
+    """The refused records, written once per input as a table of their own."""
+    key = I.input_key(spark, data_dir, "dump_lines", "feed_lines")
+    return materialized(spark, quarantine_rows(spark, data_dir), f"quarantine-{key}")
 
 
 def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,8 +199,10 @@ def latest_null_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.union_all(frames)
 
 
-def _export_date(archive: Column) -> Column:
-    return F.to_date(F.regexp_extract(archive, r"(\d{4}-\d{2}-\d{2})", 1))
+def export_date(archive: Column) -> Column:
+    """The first YYYY-MM-DD in an archive's name, NULL if it is missing or no date."""
+    found = F.regexp_extract(archive, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date")
 
 
 def backfill_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +212,7 @@ def backfill_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         s = S.SPECS[e]
         rows = I.loaded_rows(spark, data_dir, e).where(F.col("epoch") == F.col("final_epoch"))
         holders = rows.groupBy(*s.key, "archive").agg(F.lit(1).alias("_x")).select(
-            *s.key, "archive", _export_date(F.col("archive")).alias("d")
+            *s.key, "archive", export_date(F.col("archive")).alias("d")
         )
         newest = holders.groupBy(*s.key).agg(
             F.min(
@@ -224,7 +226,7 @@ def backfill_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         joined = survivors.join(newest, list(s.key))
         frames.append(
             joined.where(
-                _export_date(F.col("kept_archive")) < _export_date(F.col("_n.archive"))
+                export_date(F.col("kept_archive")) < export_date(F.col("_n.archive"))
             ).select(
                 F.lit(e).alias("table_name"), key_text(e).alias("key_text"),
                 "kept_archive", F.col("_n.archive").alias("newest_archive"),

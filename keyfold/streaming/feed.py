@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfold import specs as S
 from keyfold.functions.text import is_known_entity, untag
 from keyfold.operators import normalize as N
+from keyfold.operators.upsert import clock_micros
 from keyfold.operators.validate import check
 from keyfold.tables import TableStore
 
@@ -68,7 +69,7 @@ def batch_writer(store: TableStore, checkpoint: str,
 
     def pos(c: str) -> Column:
         col = F.col(c)
-        return F.unix_micros(col.cast("timestamp")) if c == "arrived_at" else col.cast("bigint")
+        return clock_micros(col) if c == "arrived_at" else col.cast("bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(

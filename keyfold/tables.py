@@ -39,6 +39,18 @@ JOURNAL_SCHEMA = (
 )
 
 
+RUNS_SCHEMA = (
+    "run int, load_id bigint, table_name string, status string, action string, "
+    "read bigint, bad bigint, _epoch bigint, _load bigint, seconds double"
+)
+
+
+def clustered(rows: DataFrame, spec: S.EntitySpec) -> DataFrame:
+    """Rows with one partition key side by side, sorted by the primary key.  Adaptive
+    execution gives the rows of a hot key several tasks."""
+    return rows.hint("rebalance", F.col(spec.partition_key)).sortWithinPartitions(*spec.key)
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -67,10 +79,6 @@ class TableStore:
         ).first()
         return int(row["e"]), int(row["l"])
 
-    def committed(self, load_id: int, kind: str) -> bool:
-        j = self.journal().where((F.col("load_id") == load_id) & (F.col("kind") == kind))
-        return j.limit(1).count() > 0
-
     def commit(self, load_id: int, load_no: int, epoch: int, attempt: str, source: str,
                kind: str, status: str) -> None:
         row = self.spark.createDataFrame(
@@ -88,12 +96,12 @@ class TableStore:
 
     def write_rows(self, table: str, rows: DataFrame, epoch: int, load_no: int,
                    attempt: str) -> None:
-        """Write one load's rows of a table, clustered by partition key and sorted by
-        the clustering keys, into a fresh attempt folder (never over earlier files)."""
+        """Write one load's rows of a table, clustered as `clustered` says, into a fresh
+        attempt folder (never over earlier files)."""
         spec = S.SPECS.get(table)
         out = rows
         if spec is not None:
-            out = rows.repartition(spec.partition_key).sortWithinPartitions(*spec.key)
+            out = clustered(rows, spec)
         path = f"{self._path(table)}/_epoch={epoch}/_load={load_no}/_attempt={attempt}"
         out.write.mode("errorifexists").format(self.fmt).save(path)
 
@@ -116,10 +124,12 @@ class TableStore:
 
     # --- reads -----------------------------------------------------------------------
 
-    def log(self, table: str, as_of_load: int | None = None) -> DataFrame:
+    def log(self, table: str, as_of_load: int | None = None,
+            kinds: tuple[str, ...] = ("load",)) -> DataFrame:
         """Committed rows of the current epoch, with their ordering columns.
 
-        as_of_load reads the table as it stood after that load number."""
+        as_of_load reads the table as it stood after that load number; kinds names the
+        kinds of load to read: 'load' for archives, 'feed' for the feed applied later."""
         try:
             raw = self.spark.read.format(self.fmt).load(self._path(table))
         except AnalysisException:
@@ -129,7 +139,7 @@ class TableStore:
             j = j.where(F.col("_load") <= as_of_load)
         epoch = j.agg(F.max("_epoch").alias("_cur"))
         live = (
-            j.where(F.col("kind") == "load")
+            j.where(F.col("kind").isin(*kinds))
             .join(epoch, F.col("_epoch") == F.col("_cur"))
             .select("_epoch", "_load", "_attempt")
         )
@@ -142,70 +152,47 @@ class TableStore:
                 "_attempt string"
         )
 
-    def read(self, table: str, as_of_load: int | None = None) -> DataFrame:
+    def read(self, table: str, as_of_load: int | None = None,
+             kinds: tuple[str, ...] = ("load",)) -> DataFrame:
         """The table as users see it: the last row of every primary key."""
         spec = S.SPECS[table]
-        latest = latest_per_key(self.log(table, as_of_load), spec.key, ORDER)
+        latest = latest_per_key(self.log(table, as_of_load, kinds), spec.key, ORDER)
         return latest.select(*spec.column_names)
 
     def read_with_order(self, table: str) -> DataFrame:
         spec = S.SPECS[table]
         return latest_per_key(self.log(table), spec.key, ORDER)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.read(t) for t in S.ENTITIES}
+    def log_run(self, rows: list[tuple]) -> None:
+        """Keep what one load request did to each table, in the columns of RUNS_SCHEMA;
+        a restarted job skips the requests it finds here."""
+        self.spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode(
+            "append").format(self.fmt).save(self._path("_runs"))
 
-    def quarantine(self) -> DataFrame:
+    def runs(self) -> DataFrame:
+        """The rows that log_run kept."""
         try:
-            raw = self.spark.read.format(self.fmt).load(self._path("_quarantine"))
+            return self.spark.read.format(self.fmt).load(self._path("_runs"))
         except AnalysisException:
-            return self.spark.createDataFrame(
-                [], "source string, archive string, member_no int, record_no bigint, "
-                    "entity string, reason string, raw string"
-            )
-        live = self.journal().where(F.col("kind") == "load").select(
-            "_epoch", "_load", "_attempt"
-        )
-        return raw.join(live, ["_epoch", "_load", "_attempt"], "left_semi")
-
-    def save_report(self, load_id: int, rows: list[tuple]) -> None:
-        """Keep a run's report rows, so a restarted job can skip the finished run."""
-        df = self.spark.createDataFrame(
-            rows, "load_id bigint, table_name string, status string, read bigint, "
-                  "bad bigint, rows_after bigint",
-        )
-        df.coalesce(1).write.mode("append").format(self.fmt).save(self._path("_reports"))
+            return self.spark.createDataFrame([], RUNS_SCHEMA)
 
-    def all_reports(self) -> dict[int, list]:
-        """Saved report rows of every finished run, by load id (one read)."""
-        try:
-            df = self.spark.read.format(self.fmt).load(self._path("_reports"))
-        except AnalysisException:
-            return {}
-        order = {e: i for i, e in enumerate(S.ENTITIES)}
-        runs: dict[int, dict] = {}
-        for r in df.collect():
-            runs.setdefault(int(r["load_id"]), {})[r["table_name"]] = tuple(r)
-        return {
-            k: [v[e] for e in sorted(v, key=order.get)]
-            for k, v in runs.items() if len(v) == len(S.ENTITIES)
-        }
-
-    def reports(self, load_id: int) -> list | None:
-        """The saved report rows of a finished run, or None."""
-        try:
-            df = self.spark.read.format(self.fmt).load(self._path("_reports"))
-        except AnalysisException:
-            return None
-        rows = (
-            df.where(F.col("load_id") == load_id)
-            .dropDuplicates(["table_name"])
-            .collect()
-        )
-        if len(rows) < len(S.ENTITIES):
-            return None
-        order = {e: i for i, e in enumerate(S.ENTITIES)}
-        return [tuple(r) for r in sorted(rows, key=lambda r: order[r["table_name"]])]
+    def new_keys(self) -> DataFrame:
+        """(table_name, _epoch, _load, new_keys): keys that each load was the first of its
+        epoch to write.  Each table's log is read once, however many loads there are."""
+        live = self.journal().where(F.col("kind") == "load").select(
+            "_epoch", "_load", "_attempt")
+        found = self.spark.createDataFrame(
+            [], "table_name string, _epoch bigint, _load bigint, new_keys bigint")
+        for t in S.ENTITIES:
+            try:
+                raw = self.spark.read.format(self.fmt).load(self._path(t))
+            except AnalysisException:
+                continue
+            first = raw.join(live, ["_epoch", "_load", "_attempt"], "left_semi").groupBy(
+                "_epoch", *S.SPECS[t].key).agg(F.min("_load").alias("_load"))
+            found = found.unionByName(first.groupBy("_epoch", "_load").agg(
+                F.count(F.lit(1)).alias("new_keys")).withColumn("table_name", F.lit(t)))
+        return found
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the six tables in the session catalog as temporary views (latest row
@@ -227,10 +214,3 @@ class TableStore:
                 missing.append(t)
         if missing:
             raise RuntimeError(f"tables missing from {self.root}: {', '.join(missing)}")
-
-    def describe(self) -> DataFrame:
-        """Name and column definition of each of the six tables."""
-        rows = [(t, ", ".join(f"{c} {ty}" for c, ty in S.SPECS[t].columns),
-                 ", ".join(S.SPECS[t].key)) for t in S.ENTITIES]
-        return self.spark.createDataFrame(rows, "table_name string, columns string, "
-                                                "primary_key string")
