@@ -35,6 +35,14 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node either has a single link to a smaller one or has none itself."""
+    ends = links.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    nodes = ends.groupBy("a").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.agg(F.count_if(F.expr("down > 1 or (down = 1 and up = 1)"))).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node that has an edge; component is its smallest id.
 
@@ -47,15 +55,7 @@ def components(edges: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    before = None
-    while True:
-        # Finished stars are the fixed point: a pass over them changes nothing.
-        state = links.agg(
-            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")
-        ).first()
-        if state["n"] == 0 or (state["n"], state["h"]) == before:
-            break
-        before = (state["n"], state["h"])
+    while not _settled(links):
         links = saved(_stars(_stars(links, True), False), "links")
     roots = links.select(F.col("b").alias("id")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
