@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame
 
 from keyfold.llm.tables import by_batches, table
 
+# A quote opens a quoted value only where the value begins; any other is a plain character.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_NAME = r"[^\s/>][^\s/>=]*+"
 _TAG = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|"""
-    r"""<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
+    r"""<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)"""
+    rf"""(?P<rest>(?:[\s/]++|{_NAME}(?:\s*+=\s*+{_VALUE})?+)*+)(?:>|\Z)""",
     re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}))?+")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
@@ -32,7 +36,7 @@ HIDDEN = frozenset(
     "video canvas svg math".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset hr".split())
+    "p h1 h2 h3 h4 h5 h6 ul ol dl table pre xmp blockquote figure form fieldset hr".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body center details dialog dd div dt figcaption footer header "
     "hgroup html legend li main menu nav option search section summary tr caption".split())
@@ -126,7 +130,8 @@ class TreeBuilder:
         if text:
             if self.open[-1].name == "head" and not text.isspace():
                 self._leave_head()
-            self.open[-1].children.append(html.unescape(text) if "&" in text else text)
+            plain = "&" not in text or self.open[-1].name == "xmp"
+            self.open[-1].children.append(text if plain else html.unescape(text))
 
 
 def build_tree(page: str) -> Node:
@@ -142,7 +147,7 @@ def build_tree(page: str) -> Node:
             tree.start(name, found["rest"])
             if name in RAW:  # all up to its end tag is its text
                 end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>|\Z", re.I).search(page, at)
-                if name == "textarea":
+                if name in ("textarea", "xmp"):
                     tree.text(page[at:end.start()])
                 tree.end(name)
                 at = end.end()
@@ -243,7 +248,7 @@ def render(root: Node) -> str:
                 if lists and lists[-1] is not None:
                     mark, lists[-1] = f"{lists[-1]}. ", lists[-1] + 1
                 out.margins.append([mark, " " * len(mark)])
-            elif name == "pre":
+            elif name in ("pre", "xmp"):
                 pre += 1
             elif name == "table":
                 tables.append([])
@@ -270,7 +275,7 @@ def render(root: Node) -> str:
         elif name == "li":
             out.end_line()
             out.margins.pop()
-        elif name == "pre":
+        elif name in ("pre", "xmp"):
             pre -= 1
         if name in BLOCKS:
             out.end_line(blank=name in PARAGRAPHS and not (name in ("ul", "ol") and lists))

@@ -271,6 +271,11 @@ def test_weights_move_rows_only_where_they_change(spark):
     ("<div hidden>x</div><div style='display: none'>y</div>z", "z"),
     ("a&lt;b &copy; <br>c", "a<b ©\nc"), ("<script>if (a</b) x</script>y", "y"),
     ("1 < 2 <a href='>'>l</a>", "1 < 2 l"), ("<div>" * 30_000 + "deep", "deep"),
+    ("<a title=it's>Hello</a> don't <b>go</b>", "Hello don't go"),
+    ('<a href="x"">one</a> "two" <b class="y">three</b> "four"', 'one "two" three "four"'),
+    ("<a title=5'hidden>a</a> <a b=c='>d</a> 'e'", "a d 'e'"),
+    ("<a title = 'x>y' hidden>b</a><i / style=display:none>c</i>d", "d"),
+    ("a<xmp><b>1 &lt;  2</b>\n3</xmp>b", "a\n\n<b>1 &lt;  2</b>\n3\n\nb"),
 ])
 def test_page_text(page, text):
     assert html_text.page_text(page) == text
