@@ -47,8 +47,15 @@ KINDS = (
          r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", digits=(8, 15)),
 )
-_MENTION = r"(?<!\S)\S*?[0-9@]\S*"
+# Neighbouring words with digits are one mention, up to punctuation or the end of the line;
+# so is the bank code in letters that follows the first group of an account number.
+_NUMBER = r"[^\s@0-9]*+[0-9][^\s@]*+(?!\S)"
+_BANK = rf"(?<=(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}})[ \t]++[A-Z]{{4}}(?=[ \t]++{_NUMBER})"
+_MENTION = (rf"(?<!\S)(?:{_NUMBER}(?:{_BANK})?+(?:(?<![.,;:!?])[ \t]++(?:[-–/][ \t]++)?+{_NUMBER})*+"
+            r"|[^\s0-9@]*+[0-9@]\S*+)")
 _EDGE = r"[^\p{L}\p{N}]"
+#: What comes before a mention's first letter or digit, but for the bracket of an area code.
+_LEAD = rf"^(?:(?!\([0-9]++\)[ \t/.-]*+[0-9]){_EDGE})++"
 _TAIL = rf"(?<!{_EDGE}){_EDGE}++$"
 
 
@@ -76,23 +83,29 @@ _SPANS = "array<struct<kind:int,start:int,end:int,value:string,before:string>>"
 
 
 def _placed(pieces: str) -> Column:
-    """The matches of a column of pieces with their positions.
+    """The matches of a column of pieces with their positions and the text before them.
 
     Positions add up in chunks, so many matches do not copy ever longer arrays."""
     size = lambda p: F.length(p["before"]) + F.length(p["value"])
+    last = lambda *texts: F.right(F.concat(*texts), F.lit(CONTEXT_CHARS))
 
     def chunk(c: Column) -> Column:
         begin = F.aggregate(F.slice(pieces, 1, c * _CHUNK), F.lit(0), lambda a, p: a + size(p))
+        # a match has a character at least, so no more of them reach into the context
+        near = F.least(c * _CHUNK, F.lit(CONTEXT_CHARS))
+        past = F.array_join(F.transform(F.slice(pieces, c * _CHUNK - near + 1, near),
+                                        lambda p: last(p["before"], p["value"])), "")
         return F.aggregate(
             F.slice(pieces, c * _CHUNK + 1, _CHUNK),
-            F.struct(begin.alias("at"), F.array().cast(_PLACED).alias("out")),
+            F.struct(begin.alias("at"), past.alias("past"), F.array().cast(_PLACED).alias("out")),
             lambda a, p: F.struct(
                 (a["at"] + size(p)).alias("at"),
+                last(a["past"], p["before"], p["value"]).alias("past"),
                 F.concat(a["out"], F.array(F.struct(
                     (a["at"] + F.length(p["before"])).alias("start"),
                     (a["at"] + size(p)).alias("end"),
                     p["value"].alias("value"),
-                    F.right(p["before"], F.lit(CONTEXT_CHARS)).alias("before")))).alias("out")),
+                    last(a["past"], p["before"]).alias("before")))).alias("out")),
             lambda a: a["out"])
 
     return F.when(F.size(pieces) > 0, F.flatten(F.transform(
@@ -123,7 +136,7 @@ def _cue(before: Column) -> Column:
 
 def seeds(docs: DataFrame, carried: list[str]) -> DataFrame:
     """`carried` columns of `docs` plus base (valid matches, by kind and start) and
-    mentions (other words with a digit or an at sign)."""
+    mentions (other runs of words with digits, and words with an at sign)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     # each array is a column of its own before anything refers to it, so it is built once
     found = docs.withColumns({
@@ -132,14 +145,20 @@ def seeds(docs: DataFrame, carried: list[str]) -> DataFrame:
         "words": F.when(text.rlike("[0-9@]"), _pieces(text, _MENTION)),
     }).withColumn("base", F.concat(
         *[_valid(f"pieces_{k.name}", k, i) for i, k in enumerate(KINDS)]))
-    words = _placed("words")
-    lead = lambda s: F.length(F.regexp_extract(s["value"], f"^{_EDGE}*+", 0))
+    # a run ends before the first word that belongs to a valid match
+    taken = lambda s: F.array_min(F.transform(
+        F.filter("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        lambda b: F.greatest(b["start"] - s["start"], F.lit(0))))
+    words = F.transform(_placed("words"), lambda s: F.struct(
+        s["start"], F.when(taken(s).isNull(), s["value"]).otherwise(F.regexp_replace(
+            F.left(s["value"], taken(s)), r"(?<!\S)\S++$", "")).alias("value"), s["before"]))
+    lead = lambda s: F.length(F.regexp_extract(s["value"], _LEAD, 0))
     tail = lambda s: F.length(F.regexp_extract(s["value"], _TAIL, 0))
     trimmed = F.transform(words, lambda s: F.struct(
-        (s["start"] + lead(s)).alias("start"), (s["end"] - tail(s)).alias("end"),
-        F.regexp_replace(s["value"], f"^{_EDGE}++|{_TAIL}", "").alias("value"), s["before"]))
-    free = F.filter(trimmed, lambda s: (F.length(s["value"]) > 5) & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        (s["start"] + lead(s)).alias("start"),
+        (s["start"] + F.length(s["value"]) - tail(s)).alias("end"),
+        F.regexp_replace(s["value"], f"{_LEAD}|{_TAIL}", "").alias("value"), s["before"]))
+    free = F.filter(trimmed, lambda s: F.length(s["value"]) > 5)
     mentions = F.transform(free, lambda s: F.struct(
         F.lit(None).cast("int").alias("kind"), s["start"], s["end"], s["value"], s["before"]))
     return found.select(*carried, "base",

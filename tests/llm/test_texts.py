@@ -234,6 +234,26 @@ def test_patterns_of_known_identifiers_find_unknown_ones(spark):
     assert clean[3] == "please ring me: [PHONE] and see page a323456 now"
 
 
+def test_identifiers_written_with_blanks_are_found_whole(spark):
+    # made-up texts and numbers, after a cue that introduces phone numbers
+    rows = [(i, f"please ring me: +1 555 010-{1000 + i} and line 2: +1 555 020-{1000 + i}")
+            for i in range(40)]
+    after = {"0105 550 199 today": "0105 550 199", "(212) 555-0147, 24 hours": "(212) 555-0147",
+             "(0105 / 550 199) now": "0105 / 550 199", "0105-550-199.": "0105-550-199",
+             "DE00 3704 0044 0532 0130 00 or so": "DE00 3704 0044 0532 0130 00",
+             "GB00 NWBK 6016 1331 9268 19": "GB00 NWBK 6016 1331 9268 19",
+             "0105 550 198 a1@b.example": "0105 550 198", "0105x 550x 10.1.2.3": "0105x 550x"}
+    rows += [(100 + i, f"please ring me: {text}") for i, text in enumerate(after)]
+    rows += [(200, "5 " * 700 + "x, line 2: 0105 550 197"), (201, "a 5, " * 400 + "ring me: 0105 550 197")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [(s["value"], r["text"][s["start"]:s["end"]]) for s in r["spans"] if s["found"]]
+             for r in pii.find_personal_data(df).collect()}
+    want = [*after.values(), "0105 550 197", "0105 550 197"]
+    assert [v for _, v in sorted(found.items()) if v] == [[(w, w)] for w in want]
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(df).collect()}
+    assert clean[101] == "please ring me: [PHONE], 24 hours"
+
+
 def test_redaction_keeps_other_rows_and_columns(docs):
     clean = pii.redact(docs)
     assert clean.columns == docs.columns and clean.count() == len(ROWS)
