@@ -81,13 +81,15 @@ def test_extracted_reader_across_splits(spark, tmp_path):
 
 
 def test_extracted_reader_finds_members_with_unusual_names(spark, tmp_path):
-    names = ["a b/tip.json", "c+d/tip.json", "e%20f/tip.json", "é/tip.json"]
+    names = ["a b/tip.json", "c+d/tip.json", "e%20f/tip.json", "é/tip.json",
+             "_g/tip.json", "_g/.h/n/tip.json", "_g/.h/_tip.json", ".i [x]{1}/tip.json",
+             "n/_tip.json", "n/.n%20 +tip.json", "_a=b/_c=d.json", "_tip.json", "n/t._COPYING_"]
     for name in names:
         path = tmp_path / "arc.tar.gz" / name
-        os.makedirs(path.parent)
+        os.makedirs(path.parent, exist_ok=True)
         path.write_text('{"a": 1}\n')
     listing = spark.createDataFrame(
         [("arc.tar.gz", name, i) for i, name in enumerate(names)],
         "archive string, member string, member_no int")
     got = read_extracted(spark, str(tmp_path), listing).collect()
-    assert {(r.member_no, r.member) for r in got} == set(enumerate(names))
+    assert sorted((r.member_no, r.member) for r in got) == list(enumerate(names))
