@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.tables import by_batches, table
-from keyfold.llm.wordpieces import PieceEncoder, encoded_batches, gather
+from keyfold.llm.wordpieces import (PieceEncoder, Remembered, encoded_batches, gather,
+                                    joined)
 
 WORD_END = "</w>"
 #: How a text without white space splits into words, digits and signs.
@@ -99,7 +100,8 @@ class MergeQueueBpe:
         return out
 
     def encoder(self) -> PieceEncoder:
-        return PieceEncoder(lambda words: [self.word(w) for w in words], self.piece)
+        words = Remembered(lambda new: joined([self.word(w) for w in new]))
+        return PieceEncoder(words.encode, self.piece)
 
 
 @functools.lru_cache(maxsize=2)

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.tables import by_batches, table
-from keyfold.llm.wordpieces import PieceEncoder, encoded_batches
+from keyfold.llm.wordpieces import Encoded, PieceEncoder, encoded_batches
+from keyfold.session import work_dir
 
 END_OF_DOCUMENT = 1
 WORDS_PER_CALL = 500
+#: Memory of a worker for pieces that it has encoded.
+MOST_BYTES = 128 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -44,20 +47,17 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
     for token, i in whole.get_vocab(with_added_tokens=False).items():
         closes[i] = token.endswith("</w>")
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        out: list[list[int]] = []
-        groups = [" ".join(words[i:i + WORDS_PER_CALL])
-                  for i in range(0, len(words), WORDS_PER_CALL)]
-        for found in words_only.encode_batch_fast(groups, add_special_tokens=False):
-            ids = found.ids
-            start = 0
-            for end in (np.flatnonzero(closes[ids]) + 1).tolist():
-                out.append(ids[start:end])
-                start = end
-        return out
+    def encode_words(words: list[str]) -> Encoded:
+        found = []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            own = words_only.encode_batch_fast(
+                [" ".join(words[at:at + WORDS_PER_CALL])], add_special_tokens=False)
+            found.append(np.array(own[0].ids, np.uint32))
+        ids = np.concatenate(found) if found else np.empty(0, np.uint32)
+        return ids, np.flatnonzero(closes[ids]) + 1
 
     return PieceEncoder(
-        encode_words, lambda piece: whole.encode(piece, add_special_tokens=False).ids)
+        encode_words, lambda piece: whole.encode(piece, add_special_tokens=False).ids, MOST_BYTES)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -112,9 +112,15 @@ def pack(docs: DataFrame, vocabulary_path: str, longest: int = 2048) -> DataFram
         "sequence_id long, offset long")
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write the sequences with one folder for each length."""
+def bucketed(pieces: DataFrame, path: str | None = None) -> DataFrame:
+    """The sequences, written with one folder for each length and read back.
+
+    A trainer that wants batches of one shape reads one folder.  Without `path` they go to
+    a new folder of the shared work folder."""
+    path = path or work_dir(pieces.sparkSession, "sequences")
     pieces.write.partitionBy("length").parquet(path)
+    others = pieces.drop("length").schema.add("length", pieces.schema["length"].dataType)
+    return pieces.sparkSession.read.schema(others).parquet(path).select(*pieces.columns)
 
 
 def packed_report(pieces: DataFrame) -> DataFrame:
@@ -126,4 +132,4 @@ def packed_report(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Where every token of every document went, piece by piece."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_report(pack(table(spark, data_dir, "documents"), path))
+    return packed_report(bucketed(pack(table(spark, data_dir, "documents"), path)))

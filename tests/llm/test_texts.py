@@ -142,13 +142,16 @@ def test_own_encoding_equals_the_library(docs, vocabulary, small_dir, spark):
             assert (r["ids"], r["decoded"]) in texts[r["doc_id"]]
 
 
-def test_packed_pieces_tile_each_document(vocabulary, small_dir, spark):
+def test_packed_pieces_tile_each_document(vocabulary, small_dir, spark, tmp_path):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(vocabulary)
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     rows = rows.unionByName(spark.createDataFrame([(-1, None), (-2, "")], rows.schema))
-    pieces = packing.pack(rows, vocabulary).collect()
+    buckets = packing.bucketed(packing.pack(rows, vocabulary), str(tmp_path / "buckets"))
+    pieces = buckets.collect()
+    folders = {p.name for p in (tmp_path / "buckets").iterdir() if p.is_dir()}
+    assert folders == {f"length={p['length']}" for p in pieces}
     own = defaultdict(list)
     for p in pieces:
         own[p["doc_id"]].append(p)
@@ -163,6 +166,19 @@ def test_packed_pieces_tile_each_document(vocabulary, small_dir, spark):
         assert got == ids
 
 
+def test_pieces_keep_their_ids_after_a_worker_starts_afresh(vocabulary, small_dir, spark):
+    with open(vocabulary, encoding="utf-8") as f:
+        own = bpe.MergeQueueBpe(f.read())
+    texts = [(r["text"] or "").encode() for r in spark.read.parquet(
+        f"{small_dir}/documents.parquet").select("text").limit(60).collect()]
+    whole, ends = own.encoder().encode(texts)
+    short = own.encoder()
+    short.pieces.most = 1000
+    parts = [short.encode([t])[0].tolist() for t in texts]
+    assert [i for p in parts for i in p] == whole.tolist()
+    assert np.cumsum([len(p) for p in parts]).tolist() == ends.tolist()
+
+
 def test_language_of_held_out_texts(small_dir, spark):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null")
     model = language.fit(rows.where(~language.held_out()))
