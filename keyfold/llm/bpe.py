@@ -25,6 +25,10 @@ from keyfold.llm.wordpieces import (PieceEncoder, Remembered, encoded_batches, g
                                     joined)
 
 WORD_END = "</w>"
+#: Memory of a worker for the pieces, and for the words, that it has encoded.
+MOST_BYTES = 32 << 20
+SLICE_BYTES = 1 << 19
+DECODED_ROWS = 512
 #: How a text without white space splits into words, digits and signs.
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -100,40 +104,61 @@ class MergeQueueBpe:
         return out
 
     def encoder(self) -> PieceEncoder:
-        words = Remembered(lambda new: joined([self.word(w) for w in new]))
-        return PieceEncoder(words.encode, self.piece)
+        words = Remembered(lambda new: joined([self.word(w) for w in new]), MOST_BYTES)
+        return PieceEncoder(words.encode, self.piece, MOST_BYTES)
 
+    def written(self) -> tuple[np.ndarray, np.ndarray]:
+        """The strings of all ids end to end, a space after each, and where each ends."""
+        strings = [s.encode("utf-8") + b" " for s in self.strings]
+        return (np.frombuffer(b"".join(strings), np.uint8),
+                np.concatenate([[0], np.cumsum([len(s) for s in strings])]))
 
-@functools.lru_cache(maxsize=2)
-def _bpe(vocabulary: str) -> tuple[MergeQueueBpe, PieceEncoder, np.ndarray, np.ndarray]:
+
+@functools.lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> tuple[PieceEncoder, tuple[np.ndarray, np.ndarray]]:
     bpe = MergeQueueBpe(vocabulary)
-    strings = [s.encode("utf-8") + b" " for s in bpe.strings]
-    return (bpe, bpe.encoder(), np.frombuffer(b"".join(strings), np.uint8),
-            np.concatenate([[0], np.cumsum([len(s) for s in strings])]))
+    return bpe.encoder(), bpe.written()
+
+
+@functools.lru_cache(maxsize=1)
+def _strings(vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    return MergeQueueBpe(vocabulary).written()
+
+
+def _texts(strings: tuple[np.ndarray, np.ndarray], ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The decoded text of every list of ids; `ends` closes the lists."""
+    letters, stops = gather(*strings, ids)
+    cuts = np.concatenate([[0], stops])[np.concatenate([[0], ends])].tolist()
+    written = letters.tobytes()
+    return pa.array([written[a:max(a, b - 1)] for a, b in zip(cuts, cuts[1:])],
+                    pa.binary()).cast(pa.string())
 
 
-def _encode(vocabulary):
+def _encode(vocabulary, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, ends in encoded_batches(batches, _bpe(vocabulary.value)[1]):
+        encoder, strings = _encoder(vocabulary.value)
+        for rows, ids, ends in encoded_batches(batches, encoder, SLICE_BYTES):
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists],
-                                             names=["doc_id", "ids"])
+            out = {"doc_id": rows.column("doc_id"), "ids": lists}
+            if decoded:
+                out["decoded"] = _texts(strings, ids, ends)
+            yield pa.RecordBatch.from_pydict(out)
     return run
 
 
 def _decode(vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, letters, ends = _bpe(vocabulary.value)
+        strings = _strings(vocabulary.value)
         for batch in batches:
-            texts = []
-            for i in range(len(batch)):  # one text at a time: its strings are its size
-                own = batch.column("ids")[i].values
-                found = gather(letters, ends, np.asarray(own, np.int64))[0] if own else ()
-                texts.append(bytes(found[:-1]) if own else b"")
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
-                names=[*batch.schema.names, "decoded"])
+            for at in range(0, len(batch), DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                lists = rows.column("ids")
+                sizes = np.asarray(pa.compute.list_value_length(lists).fill_null(0), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, _texts(strings, np.asarray(lists.flatten(), np.int64),
+                                           np.cumsum(sizes))],
+                    names=[*rows.schema.names, "decoded"])
     return run
 
 
@@ -142,27 +167,29 @@ def _broadcast(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())  # a file of fixed size
 
 
-def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids array<int>) of every row of `docs` (doc_id, text).
 
-    A null or empty text has no ids; white space is not encoded; repeated rows are
-    encoded each; other columns are left out."""
-    return docs.select("doc_id", "text").transform(by_batches, 
-        _encode(_broadcast(docs, vocabulary_path)), "doc_id long, ids array<int>")
+    With `decoded` the ids are also decoded again, by the same worker, into a column of
+    that name.  A null or empty text has no ids; white space is not encoded; repeated rows
+    are encoded each; other columns are left out."""
+    return docs.select("doc_id", "text").transform(
+        by_batches, _encode(_broadcast(docs, vocabulary_path), decoded),
+        "doc_id long, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """`encoded` (doc_id, ids) plus decoded: the ids' vocabulary strings joined by a space,
     as the vocabulary names no other way; no ids give an empty text."""
-    return encoded.select("doc_id", "ids").transform(by_batches, 
-        _decode(_broadcast(encoded, vocabulary_path)),
+    return encoded.select("doc_id", "ids").transform(
+        by_batches, _decode(_broadcast(encoded, vocabulary_path)),
         "doc_id long, ids array<int>, decoded string")
 
 
 def encoding_report(spark, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    both = decode(encode(table(spark, data_dir, "documents"), path), path)
+    both = encode(table(spark, data_dir, "documents"), path, decoded=True)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

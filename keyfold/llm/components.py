@@ -62,14 +62,20 @@ def components(edges: DataFrame) -> DataFrame:
         roots.select("id", F.col("id").alias("component")))
 
 
-def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position that each position reaches over the links."""
-    root = np.arange(n)
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root` (the smallest position that each position reaches) after links a-b are added."""
     while True:
-        before = root.copy()
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if np.array_equal(root, before):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        if not apart.any():
             return root
+        a, b = a[apart], b[apart]
+        root = root.copy()
+        np.minimum.at(root, high[apart], low[apart])
+        while not np.array_equal(up := root[root], root):
+            root = up
+
+
+def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches over the links."""
+    return merge_roots(np.arange(n), a, b)

@@ -18,13 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.components import components, roots
+from keyfold.llm.components import components, merge_roots
 from keyfold.llm.tables import by_batches, saved, table
 
 BLOCK_ROWS = 8192
-STRIP_ROWS = 1024
-#: Covers the rounding of the single-precision products of int8 codes.
-ROUNDING = 1e-4
+STRIP_ROWS = 256
+#: Components that are recomputed in double precision at a time.
+EXACT_VALUES = 1 << 22
+
+
+def rounding(size: int) -> float:
+    """At least the error of a single-precision product of two coded unit vectors."""
+    return (size + 8) * 2.0 ** -23
 
 
 def quantised(unit: np.ndarray):
@@ -37,18 +42,21 @@ def quantised(unit: np.ndarray):
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple]:
-    """(rows of left, rows of right) with cosine >= least, for unit vectors, by strips."""
+    """(rows of left, rows of right) with cosine >= least, for unit vectors, piece by piece.
+
+    With u', v' decoded and |u| = 1, |u.v - u'.v'| <= |u - u'| |v'| + |v - v'|.  These two
+    terms are two more columns of the product, so each pair gets its own vectors' bound."""
     codes_r, scale_r, norm_r, lost_r = quantised(right)
-    decoded_r = (codes_r * scale_r[:, None]).astype(np.float32).T
+    decoded_r = np.column_stack([codes_r * scale_r[:, None], norm_r, lost_r]).astype(np.float32).T
+    enough = least - rounding(left.shape[1])
+    rows = max(1, EXACT_VALUES // left.shape[1])
     for at in range(0, len(left), STRIP_ROWS):
         own = left[at:at + STRIP_ROWS]
         codes, scale, _, lost = quantised(own)
-        # |u.v - u'.v'| <= |u - u'| |v'| + |u| |v - v'| for decoded u', v' and |u| = 1
-        bound = least - lost * norm_r.max() - lost_r.max() - ROUNDING
-        products = codes.astype(np.float32) @ decoded_r
-        i, j = np.nonzero(products >= (bound / scale).astype(np.float32)[:, None])
-        for k in range(0, len(i), 1 << 18):
-            a, b = i[k:k + (1 << 18)], j[k:k + (1 << 18)]
+        coded = np.column_stack([codes * scale[:, None], lost, np.ones(len(own))])
+        i, j = np.nonzero(coded.astype(np.float32) @ decoded_r >= enough)
+        for k in range(0, len(i), rows):
+            a, b = i[k:k + rows], j[k:k + rows]
             ok = np.einsum("ij,ij->i", own[a], right[b]) >= least
             yield a[ok] + at, b[ok]
 
@@ -56,19 +64,19 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[t
 def _tile(ids, weights, unit, second: int, least: float):
     """Links of one tile as (a, b, links): forest edges, then link counts.
 
-    Rows from `second` on are the other block; 0 compares the rows with each other."""
+    Rows from `second` on are the other block; 0 compares the rows with each other.  Pairs
+    are counted and merged as they are found, so a tile of similar vectors needs no more
+    memory than one of different ones."""
     n = len(ids)
     links = np.zeros(n, np.int64)
-    ends_a, ends_b = [], []
+    root = np.arange(n)
     for a, b in close_pairs(unit[:second] if second else unit, unit[second:], least):
         b = b + second
         if not second:
             a, b = a[a < b], b[a < b]
         links += np.bincount(a, weights[b], n).astype(np.int64)
         links += np.bincount(b, weights[a], n).astype(np.int64)
-        ends_a.append(a)
-        ends_b.append(b)
-    root = roots(n, np.concatenate(ends_a), np.concatenate(ends_b)) if ends_a else np.arange(n)
+        root = merge_roots(root, a, b)
     edge, some = np.flatnonzero(root != np.arange(n)), np.flatnonzero(links)
     return (np.concatenate([ids[edge], ids[some]]),
             np.concatenate([ids[root[edge]], ids[some]]),
@@ -138,7 +146,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9,
         nodes.withColumn("block", block).withColumn("tile", F.explode(tiles))
         .select(F.size("embedding").alias("size"), "tile.i", "tile.j", "block", "node", "copies",
                 "embedding")
-        .repartition(max(1, blocks * (blocks + 1) // 2), "size", "i", "j")
+        .repartitionById(blocks * (blocks + 1) // 2,
+                         (F.col("j") * (F.col("j") + 1) / 2 + F.col("i")).cast("int"))
         .sortWithinPartitions("size", "i", "j", "block")
         .transform(by_batches, _compare(least), "a long, b long, links long"),
         "vector-links")

@@ -142,9 +142,10 @@ class PieceEncoder:
         return ids, np.concatenate([[0], stops])[np.cumsum(counts, dtype=np.int64)]
 
 
-def encoded_batches(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder):
+def encoded_batches(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder,
+                    slice_bytes: int = SLICE_BYTES):
     """(rows of a slice, ids, ends) for the `text` column of each batch, by slices."""
     for batch in batches:
         texts = binary(batch.column("text"))
-        for start, own in slices(texts, SLICE_BYTES):
+        for start, own in slices(texts, slice_bytes):
             yield (batch.slice(start, len(own)), *encoder.encode(own))
