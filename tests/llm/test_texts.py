@@ -312,6 +312,27 @@ def test_weights_move_rows_only_where_they_change(spark):
     ("<a title=5'hidden>a</a> <a b=c='>d</a> 'e'", "a d 'e'"),
     ("<a title = 'x>y' hidden>b</a><i / style=display:none>c</i>d", "d"),
     ("a<xmp><b>1 &lt;  2</b>\n3</xmp>b", "a\n\n<b>1 &lt;  2</b>\n3\n\nb"),
+    # formulas and the labels of drawings
+    ("let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be", "let x=2 be"),
+    ("<svg><title>t</title><path d='M0'/>no<text>one</text><g><text>t<tspan>wo</tspan></text></g>"
+     "<defs><text>no</text></defs></svg>three", "one two three"),
+    # visible parts of hidden elements, and hidden ones of visible elements
+    ("a<div style='visibility:hidden'>b<i style='visibility: visible'>c</i>d</div>e", "a\nc\ne"),
+    ("<div style='display:none'>b<i style='display:block;visibility:visible'>c</i></div>e", "e"),
+    ("<p hidden style='display:block'>a</p><p hidden>b</p>", "a"),
+    # rules of the page's own style sheets
+    ("<style>/* .a{} */ .x, p.y#z {color: red; display:none} @media print {b {display:none}}"
+     " @media screen { i {visibility:hidden} } @font-face{src:x}</style>"
+     "<b>a</b><b class='w x'>b</b><i>c</i><p class=y>d</p><p class=y id=z>e</p>", "a\n\nd"),
+    ("<p class=n>a</p><p class=n id=s>b</p><style>#s{display:block}.n{display:none}div p{display:none}",
+     "b"),
+    ("<style>.n{display:none!important}</style><b class=n style='display:inline'>a</b>b", "b"),
+    # cells over several columns or rows, and long ones
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>d<td>eee<td>f<tr><td>g<td><td>h</table>",
+     "ab      c\nd  eee  f\ng       h"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    (f"<table><tr><td>a<td>b<tr><td>{'w' * 70}<td>c<td>d</table>",
+     "a" + " " * 61 + "b\n" + "w" * 70 + "\n" + " " * 62 + "c  d"),
 ])
 def test_page_text(page, text):
     assert html_text.page_text(page) == text
