@@ -1,11 +1,11 @@
 """Exact duplicates through an extendible-hash index kept in shared files.
 
 Every row gets a slot in the index.  Rows of one Arrow batch with equal texts share one
-entry, so a text that fills a third of the corpus reaches the index once per batch, not
-once per row.  The directory starts with one bucket; a bucket with more entries than its
-capacity splits on the next hash bit, and the directory doubles when the bucket already
-uses all of its bits.  Owner tasks each take a range of neighbouring buckets, read its
-entries in hash order, chain those of equal hash and compare their bytes.
+entry, and a task that meets a repeated text again refers to its first entry instead of
+sending the text once more.  The index's directory has one bucket at first and doubles as
+long as a bucket that can still split holds more entries than its capacity.  Owner tasks
+each take a range of neighbouring buckets, read its entries in hash order, chain those of
+equal hash and compare their bytes.
 """
 
 from __future__ import annotations
@@ -13,20 +13,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.llm.tables import binary, bundled, by_batches, saved, unbundled, with_columns
 
-#: Bits of the hash by which buckets can split; entries are counted per value of them.
-MOST_BITS = 16
 BUCKET_ENTRIES = 8192
-#: Entries of the neighbouring buckets that one owner task takes, about.
-OWNER_ENTRIES = 4 * BUCKET_ENTRIES
+#: Neighbouring buckets that one owner task takes, as a power of two.
+OWNER_BITS = 2
+#: Bytes of repeated texts that a task remembers.
+REMEMBERED_BYTES = 16 << 20
 
 ADDED = ["keep_id", "group_size", "kept", "text_sha256"]
 
@@ -41,38 +40,34 @@ def text_hash(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big") >> 1
 
 
-def split_buckets(cells: np.ndarray, capacity: int) -> list[tuple[int, int, int]]:
-    """Buckets of an extendible hash as (first cell, depth, entries), in key order.
+def bucket(bits: int) -> Column:
+    """The directory cell of an entry, by the leading `bits` of its hash."""
+    return F.shiftright("hash", 63 - bits)
 
-    `cells` counts the entries per value of the leading hash bits (a power of two)."""
-    bits = int(len(cells)).bit_length() - 1
-    ends = np.concatenate([[0], np.cumsum(cells)])
-    pending, buckets = [(0, 0)], []
-    while pending:
-        first, depth = pending.pop()
-        width = 1 << (bits - depth)
-        entries = int(ends[first + width] - ends[first])
-        if entries > capacity and depth < bits:
-            pending += [(first + width // 2, depth + 1), (first, depth + 1)]
-        else:
-            buckets.append((first, depth, entries))
-    return buckets
 
+def directory_bits(entries: DataFrame, capacity: int) -> int:
+    """How often the directory doubles until no bucket holds more than `capacity` entries.
 
-def directory(cells: np.ndarray, capacity: int, per_owner: int) -> list[tuple[int, int, int]]:
-    """(cell, bucket, owner) for every directory cell; owners take bucket ranges."""
-    bits = int(len(cells)).bit_length() - 1
-    rows, before = [], 0
-    for bucket, (first, depth, entries) in enumerate(split_buckets(cells, capacity)):
-        owner = before // per_owner
-        before += entries
-        rows += [(c, bucket, owner) for c in range(first, first + (1 << (bits - depth)))]
-    return rows
+    Entries of one hash can't be told apart by further bits, so their bucket stays as it
+    is; nor does the directory grow beyond one cell for each entry."""
+    total, bits = entries.count(), 0
+    while total > capacity << bits:  # some bucket is overfull whatever the hashes are
+        bits += 1
+    while total > 1 << bits:
+        full = entries.groupBy(bucket(bits)).agg(
+            F.count(F.lit(1)).alias("n"), (F.min("hash") < F.max("hash")).alias("splits")
+        ).where((F.col("n") > capacity) & F.col("splits"))
+        if full.isEmpty():
+            break
+        bits += 1
+    return bits
 
 
 def _slots(hasher: Callable[[bytes], int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uid = TaskContext.get().partitionId() << 33
+        known: dict[bytes, tuple[int, bytes]] = {}  # first entries of texts that repeat
+        held = 0
         for batch in batches:
             row = batch.column(0)
             texts = binary(row.field("text")).to_pylist()
@@ -95,6 +90,14 @@ def _slots(hasher: Callable[[bytes], int]):
                 out.append((uid, entry, digest, hasher(digest)))
                 uid += 1
             heads = [u == e[0] for u, e, _, _ in out]
+            first: dict[int, int] = {}
+            for digest, (entry, copies, _, text) in seen.items():
+                if digest in known:
+                    if normalised(known[digest][1]) == normalised(text):
+                        first[entry] = known[digest][0]
+                elif copies > 1 and held + len(text) <= REMEMBERED_BYTES:
+                    known[digest] = entry, text
+                    held += len(text)
             yield pa.RecordBatch.from_arrays([
                 row,
                 pa.array([u for u, *_ in out], pa.int64()),
@@ -106,14 +109,18 @@ def _slots(hasher: Callable[[bytes], int]):
                           for x, (_, e, *_) in zip(heads, out)], pa.int64()),
                 pa.array([e[2][2] if x else None for x, (_, e, *_) in zip(heads, out)],
                          pa.int64()),
+                pa.array([first.get(u) for u, *_ in out], pa.int64()),
             ], names=["row", "uid", "entry", "text_sha256", "hash", "copies", "best_id",
-                      "best_uid"])
+                      "best_uid", "same_as"])
     return run
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries in hash order -> (entry, keep_id, keep_uid, group_size)."""
+    """Entries in hash order -> (entry, keep_id, keep_uid, group_size).
+
+    Entries that refer to another one follow those with a text."""
     chain: list[list] = []  # of the current hash: [text, total, best rank, entries]
+    places: dict[int, list] = {}  # entries of the current hash in the chain
     current = None
     done: list[tuple] = []
 
@@ -129,17 +136,22 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         texts = binary(batch.column(2))
-        cols = [batch.column(i).to_pylist() for i in (0, 1, 3, 4, 5)]
-        for i, (h, entry, copies, doc, uid) in enumerate(zip(*cols)):
+        cols = [batch.column(i).to_pylist() for i in (0, 1, 3, 4, 5, 6)]
+        for i, (h, entry, copies, doc, uid, same_as) in enumerate(zip(*cols)):
             if h != current:
                 close()
-                chain, current = [], h
-            text = normalised(texts[i].as_py() or b"")
+                chain, places, current = [], {}, h
             rank = (doc is not None, doc or 0, uid)
-            link = next((x for x in chain if x[0] == text), None)
+            if same_as is None:
+                text = normalised(texts[i].as_py() or b"")
+                link = next((x for x in chain if x[0] == text), None)
+            else:
+                link = places[same_as]
             if link is None:
-                chain.append([text, copies, rank, [entry]])
+                places[entry] = [text, copies, rank, [entry]]
+                chain.append(places[entry])
             else:
+                places[entry] = link
                 link[1] += copies
                 link[2] = max(link[2], rank)
                 link[3].append(entry)
@@ -149,7 +161,6 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES,
-                     per_owner: int = OWNER_ENTRIES,
                      hasher: Callable[[bytes], int] = text_hash) -> DataFrame:
     """`docs` (doc_id, text, any others) with the group of equal texts of every row.
 
@@ -163,25 +174,16 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES,
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     schema = T.StructType(rows.schema.fields + T._parse_datatype_string(
         "uid long, entry long, text_sha256 string, hash long, copies long, best_id long, "
-        "best_uid long").fields)
+        "best_uid long, same_as long").fields)
     index = saved(rows.transform(by_batches, _slots(hasher), schema), "text-index")
-    entries = index.where("copies is not null").withColumn(
-        "cell", F.shiftright("hash", 63 - MOST_BITS).cast("int"))
-    cells = np.zeros(1 << MOST_BITS, dtype=np.int64)
-    for cell, n in entries.groupBy("cell").count().collect():  # at most 2^MOST_BITS rows
-        cells[cell] = n
-    found = directory(cells, capacity, per_owner)
-    owners = found[-1][2] + 1
-    places = spark.createDataFrame(pa.table({
-        "cell": pa.array([c for c, _, _ in found], pa.int32()),
-        "owner": pa.array([o for _, _, o in found], pa.int32())}))
+    entries = index.where("copies is not null")
+    bits = max(0, directory_bits(entries, capacity) - OWNER_BITS)
     groups = (
-        entries.select("hash", "entry", F.col("row.text").alias("text"), "copies", "best_id",
-                       "best_uid", "cell")
-        .join(F.broadcast(places), "cell")  # one row per directory cell
-        .repartitionById(owners, F.col("owner"))
-        .drop("cell", "owner")
-        .sortWithinPartitions("hash")
+        entries.select(
+            "hash", "entry", F.when(F.col("same_as").isNull(), F.col("row.text")).alias("text"),
+            "copies", "best_id", "best_uid", "same_as")
+        .repartitionById(1 << bits, bucket(bits).cast("int"))
+        .sortWithinPartitions("hash", F.asc_nulls_first("same_as"))
         .transform(by_batches, _resolve, "entry long, keep_id long, keep_uid long, group_size long")
     )
     out = index.join(groups, "entry").withColumn("kept", F.col("uid") == F.col("keep_uid"))

@@ -45,7 +45,7 @@ def test_exact_duplicates_chain_colliding_hashes(docs, hasher):
     groups = defaultdict(list)
     for doc, text, _ in ROWS:
         groups[lowered(text)].append(-1 if doc is None else doc)
-    found = exact.exact_duplicates(docs, capacity=2, per_owner=2, hasher=hasher).collect()
+    found = exact.exact_duplicates(docs, capacity=2, hasher=hasher).collect()
     assert len(found) == len(ROWS)
     for r in found:
         own = groups[lowered(r["text"])]
@@ -55,10 +55,33 @@ def test_exact_duplicates_chain_colliding_hashes(docs, hasher):
     assert sum(r["kept"] for r in found) == len(groups)
 
 
-def test_bucket_directory_splits_only_overfull_buckets():
-    cells = np.array([9, 1, 0, 0, 1, 1, 1, 1])
-    assert exact.split_buckets(cells, 4) == [(0, 3, 9), (1, 3, 1), (2, 2, 0), (4, 1, 4)]
-    assert [o for *_, o in exact.directory(cells, 4, 5)] == [0, 1, 2, 2, 2, 2, 2, 2]
+def test_the_directory_doubles_while_a_bucket_is_overfull(spark):
+    def bits(hashes, capacity):
+        return exact.directory_bits(spark.createDataFrame([(h << 53,) for h in hashes], "hash long"),
+                                    capacity)
+
+    assert [bits(range(0, 1024, 4), c) for c in (256, 255, 64, 8)] == [0, 1, 2, 5]
+    assert bits([0, 1, 512, 768], 2) == 1 and bits([0, 300, 301, 768], 2) == 2
+    assert bits([7] * 50, 8) == 3  # equal hashes stay together
+    assert bits([], 8) == 0
+
+
+@pytest.mark.parametrize("remembered", [0, 40, 1 << 20])
+def test_texts_repeated_over_batches_are_sent_once(spark, monkeypatch, remembered):
+    monkeypatch.setattr(exact, "REMEMBERED_BYTES", remembered)
+    rows = [(i, ["Common", None, "common", f"text {i // 3}", ""][i % 5]) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "16")
+    try:
+        found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact.exact_duplicates(df).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[lowered(text)].append(i)
+    assert found == {i: (max(own), len(own)) for own in groups.values() for i in own}
 
 
 def test_dropping_exact_duplicates_keeps_columns(docs):
