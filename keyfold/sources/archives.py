@@ -1,15 +1,14 @@
 """Reading gzip tar archives of JSON-lines members on executors, without extracting.
 
-The archives are listed with Spark's binaryFile source, selecting only their paths (the
-file bodies are never loaded into a column, so archives larger than 2 GiB are fine),
-spread one archive per task, and each task streams its archive through `tarfile` in
-stream mode.  Members are cut into records as they stream: after every '}' followed by
+`ArchiveSource` is a Spark data source: every archive is an input partition, so each has a
+task of its own without any shuffle, and streams through `tarfile` in stream mode (archives
+larger than 2 GiB are fine).  `landed_archives` gives the archives that land in a folder as
+a stream; Spark's checkpoint remembers which were read.  Members are cut into records as they stream: after every '}' followed by
 LF or CRLF, with the final unterminated piece kept, pieces trimmed of U+0000-U+0020 and
 empty ones dropped.  Bytes are decoded incrementally, so a character split across read
 chunks is never damaged.  Records leave the task in bounded Arrow batches.
 
-A gzip stream cannot be split, so one archive is one task; the records are then free to
-be repartitioned for the parsing and loading that follow.  An unreadable or truncated
+A gzip stream cannot be split; the records are then free to be repartitioned for the parsing and loading that follow.  An unreadable or truncated
 archive raises in its task and fails the job; nothing hangs or is silently skipped.
 """
 
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import codecs
 import gzip
+import json
 import os
 import re
 import sys
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # The reader runs in executors' Python workers; it only needs the standard library and
 # pyarrow, so it travels with the job by value and the package need not be installed
@@ -70,23 +71,29 @@ def member_records(stream, archive: str, member_no: int, member: str) -> Iterato
     json) tuples."""
     decoder = codecs.getincrementaldecoder("utf-8")()
     entity = _entity(member)
-    buf = ""
+    parts: list[str] = []  # of the record that is still open, searched for its end already
     n = 0
+    held = ""
     while True:
         chunk = stream.read(CHUNK_BYTES)
         final = not chunk
-        buf += decoder.decode(chunk, final=final)
+        text = held + decoder.decode(chunk, final=final)
+        # a cut may begin in the last two characters
+        keep = 0 if final else 2
         start = 0
-        for m in _CUT.finditer(buf):
-            piece = buf[start:m.start() + 1].strip(_BLANKS)
+        for m in _CUT.finditer(text):
+            piece = "".join([*parts, text[start:m.start() + 1]]).strip(_BLANKS)
+            parts.clear()
             start = m.end()
             if piece:
                 n += 1
                 yield (archive, member_no, member, n, entity, piece)
-        buf = buf[start:]
+        end = max(start, len(text) - keep)
+        parts.append(text[start:end])
+        held = text[end:]
         if final:
             break
-    piece = buf.strip(_BLANKS)
+    piece = "".join(parts).strip(_BLANKS)
     if piece:
         n += 1
         yield (archive, member_no, member, n, entity, piece)
@@ -145,21 +152,56 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            rows: list[tuple] = []
-            for rec in archive_records(path):
-                rows.append(rec)
-                if len(rows) >= BATCH_ROWS:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
+class ArchiveReader(DataSourceReader):
+    def __init__(self, paths: list[str]):
+        self.paths = paths
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(path) for path in self.paths]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for record in archive_records(partition.value):
+            rows.append(record)
+            if len(rows) >= BATCH_ROWS:
                 yield _batch(rows)
+                rows = []
+        if rows:
+            yield _batch(rows)
+
+
+class ArchiveSource(DataSource):
+    """Records of gzip tar archives; the option `paths` is a JSON list of files."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "record_archives"
+
+    def schema(self) -> str:
+        return RECORD_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return ArchiveReader(json.loads(self.options["paths"]))
+
+
+def _listed(listing: DataFrame) -> list[str]:
+    """The paths of a binaryFile listing, one row per archive; their bodies stay unread."""
+    return sorted(r["path"] for r in listing.select("path").collect())
 
 
 def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of every archive matched by `paths` (files or globs), one task each."""
-    listing = spark.read.format("binaryFile").load(paths).select("path")
-    n = max(1, listing.count())
-    return listing.repartition(n).mapInArrow(_scan, RECORD_SCHEMA)
+    spark.dataSource.register(ArchiveSource)
+    found = _listed(spark.read.format("binaryFile").load(paths))
+    return spark.read.format(ArchiveSource.name()).option("paths", json.dumps(found)).load()
+
+
+def landed_archives(spark: SparkSession, folder: str, per_batch: int = 8) -> DataFrame:
+    """The paths of archives that land in `folder`, as a stream that gives each path once.
+
+    An archive that lands late counts however old its file is."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("pathGlobFilter", "*.tar.gz").option("maxFileAge", "36500d")
+        .option("maxFilesPerTrigger", per_batch).load(folder).select("path"))
