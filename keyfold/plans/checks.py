@@ -1,26 +1,23 @@
 """Load checks over the six keyed tables: existence, previews, counts and partition sizes.
 
-Each check takes a mapping of table name to DataFrame (the stored tables read back, or
-the final tables of a load plan), so the same code checks any loaded state.  A
-partition is the set of rows sharing the first key column's value; its logical size is
-the sum of its rows' sizes (UTF-8 bytes of strings, 8 per number, 1 per boolean).
-Sizes are aggregated per partition with map-side partial aggregation, so a hot
-partition key never moves as a whole.
+The checks of rows take a mapping of table name to DataFrame (the stored tables, or the
+final tables of a load plan), so the same code checks any loaded state.  A partition is the
+set of rows sharing the first key column's value; its logical size is the sum of its rows'
+sizes (UTF-8 bytes of strings, 8 per number, 1 per boolean).  The store keeps the sizes of
+all partitions beside its compacted tables, and the checks of sizes read only those.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold import specs as S
-from keyfold.operators.upsert import key_text, row_bytes
+from keyfold.operators.upsert import key_text
 from keyfold.plans import loads as L
-
-LOG = logging.getLogger(__name__)
+from keyfold.tables import TableStore
 
 PREVIEW_ROWS = 30
 TOP_PARTITIONS = 10
@@ -59,78 +56,38 @@ def id_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _each(tables, build)
 
 
-def partition_sizes(name: str, df: DataFrame) -> DataFrame:
-    """One row per partition key of a table: its logical bytes and row count."""
-    pk = S.SPECS[name].partition_key
-    return df.groupBy(F.col(pk).alias("partition_key")).agg(
-        F.sum(row_bytes(name)).cast("bigint").alias("bytes"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
-def size_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, partition keys and min, max and mean partition bytes per table."""
-
-    def build(name: str, df: DataFrame) -> DataFrame:
-        return partition_sizes(name, df).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("partition_keys"),
-            F.min("bytes").alias("min_bytes"),
-            F.max("bytes").alias("max_bytes"),
-            F.avg("bytes").cast("double").alias("mean_bytes"),
-        ).select(F.lit(name).alias("table_name"), "*")
-
-    return _each(tables, build)
-
+def _every_table(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(t,) for t in S.ENTITIES], "table_name string")
 
-def key_estimates(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct partition keys per table (one pass, no shuffle
-    of keys)."""
 
-    def build(name: str, df: DataFrame) -> DataFrame:
-        pk = S.SPECS[name].partition_key
-        return df.agg(
-            F.approx_count_distinct(pk, rsd).cast("double").alias("estimate")
-        ).select(F.lit(name).alias("table_name"), "estimate")
-
-    return _each(tables, build)
+def size_stats(sizes: DataFrame) -> DataFrame:
+    """Rows, partition keys and min, max and mean partition bytes per table, from the sizes
+    of its partitions (table_name, partition_key, bytes, rows)."""
+    found = sizes.groupBy("table_name").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("partition_keys"),
+        F.min("bytes").alias("min_bytes"),
+        F.max("bytes").alias("max_bytes"),
+        F.avg("bytes").cast("double").alias("mean_bytes"),
+    )
+    return _every_table(sizes.sparkSession).join(found, "table_name", "left").fillna(
+        0, ["rows", "partition_keys"])
 
 
-def size_quantiles(tables: Mapping[str, DataFrame], accuracy: int = 10000) -> DataFrame:
+def size_quantiles(sizes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile partition bytes per table."""
+    found = sizes.groupBy("table_name").agg(
+        F.percentile_approx("bytes", list(QUANTILES), accuracy).alias("v"))
+    return found.select("table_name", F.inline(F.arrays_zip(
+        F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("v").alias("bytes")))).select(
+        "table_name", "q", F.col("bytes").cast("bigint").alias("bytes"))
 
-    def build(name: str, df: DataFrame) -> DataFrame:
-        q = partition_sizes(name, df).agg(
-            F.percentile_approx("bytes", list(QUANTILES), accuracy).alias("v")
-        )
-        return q.select(
-            F.lit(name).alias("table_name"),
-            F.explode(F.arrays_zip(
-                F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("v").alias("bytes")
-            )).alias("z"),
-        ).where(F.col("z.bytes").isNotNull()).select(
-            "table_name", F.col("z.q").cast("double").alias("q"),
-            F.col("z.bytes").cast("bigint").alias("bytes"),
-        )
 
-    return _each(tables, build)
-
-
-def largest(tables: Mapping[str, DataFrame], n: int = TOP_PARTITIONS) -> DataFrame:
+def largest(sizes: DataFrame, n: int = TOP_PARTITIONS) -> DataFrame:
     """The n largest partitions of each table (ties by partition key ascending)."""
-
-    def build(name: str, df: DataFrame) -> DataFrame:
-        order = [F.col("bytes").desc(), F.col("partition_key").asc()]
-        top = partition_sizes(name, df).orderBy(*order).limit(n)
-        w = Window.partitionBy(F.lit(name)).orderBy(*order)
-        return top.select(
-            F.lit(name).alias("table_name"),
-            F.row_number().over(w).cast("int").alias("rank"),
-            F.col("partition_key").cast("string").alias("partition_key"),
-            "bytes", F.col("rows").cast("bigint").alias("rows"),
-        )
-
-    return _each(tables, build)
+    order = Window.partitionBy("table_name").orderBy(F.desc("bytes"), "partition_key")
+    return sizes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "table_name", "rank", "partition_key", "bytes", "rows")
 
 
 def definitions(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,25 +120,27 @@ def definitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 # --- jobs over the tables written by the load job ---------------------------------------
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _store(spark: SparkSession, data_dir: str) -> TableStore:
     from keyfold.plans.job import load_all
 
-    store, _ = load_all(spark, data_dir)
+    return load_all(spark, data_dir)[0]
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    store = _store(spark, data_dir)
+    tables = store.publish()
     store.require_tables()
-    names = store.register_views()
-    missing = [n for n in names if not spark.catalog.tableExists(n)]
-    if missing:
-        raise RuntimeError(f"tables not in the catalog: {missing}")
-    return {n: spark.table(n) for n in names}
+    return tables
 
 
 def table_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of each stored table in key order (fails if a table is missing);
-    the tables' definitions go to the log."""
-    tables = _loaded(spark, data_dir)
-    for name, df in tables.items():
-        LOG.info("table %s, primary key (%s): %s", name, ", ".join(S.SPECS[name].key),
-                 df.schema.simpleString())
+    """The first rows of each catalog table in key order (fails if a table is missing);
+    prints the tables' definitions."""
+    store = _store(spark, data_dir)
+    tables = store.publish()
+    store.require_tables()
+    for name in tables:
+        print(spark.sql(f"SHOW CREATE TABLE {store.table_name(name)}").first()[0])
     return preview(tables)
 
 
@@ -191,20 +150,25 @@ def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null ids of every stored table."""
     return id_counts(_loaded(spark, data_dir))
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_stats(_loaded(spark, data_dir))
+    """Partition keys of every stored table and how large they are."""
+    return size_stats(_store(spark, data_dir).sizes())
 
 
 def approx_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_estimates(_loaded(spark, data_dir))
+    """About how many partition keys every table has; reads the loads' sketches only."""
+    return _store(spark, data_dir).estimated_keys()
 
 
 def partition_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_quantiles(_loaded(spark, data_dir))
+    """Typical and large partition sizes of every stored table."""
+    return size_quantiles(_store(spark, data_dir).sizes())
 
 
 def largest_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return largest(_loaded(spark, data_dir))
+    """The largest partitions of every stored table."""
+    return largest(_store(spark, data_dir).sizes())

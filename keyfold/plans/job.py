@@ -9,11 +9,12 @@ For every load request, in (started_at, load_id) order:
    checked records for the run;
 4. write each entity's normalised rows, the quarantined records and the counts of
    unknown entities into fresh attempt folders of the store;
-5. commit the run in the store's journal, which makes all of it visible at once.
+5. commit the run in the store's journal, which makes all of it visible at once, with the
+   report of what it did.
 
 A run already committed (same load_id) is skipped when the job is restarted, so a job
 that died half-way resumes where it stopped and re-running a finished job changes
-nothing.  The control loop runs over the load requests only; every record-level step
+nothing.  Before a run writes, the six tables exist in the catalog as declared.  The control loop runs over the load requests only; every record-level step
 is a distributed Spark job.
 """
 
@@ -34,9 +35,11 @@ from keyfold.operators.validate import check
 from keyfold.plans.loads import union_all
 from keyfold.session import work_dir
 from keyfold.sources.archives import UnreadableArchive
-from keyfold.tables import TableStore, clustered
+from keyfold.tables import TableStore
 
 LOG = logging.getLogger(__name__)
+#: Unknown names that the log shows; the store keeps all of them.
+UNKNOWN_SHOWN = 20
 
 
 class RefusedLoad(Exception):
@@ -54,8 +57,11 @@ def ordered_requests(load_runs: DataFrame) -> list:
 
 
 def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoch: int,
-             records: DataFrame, on_error: str = "quarantine") -> dict:
-    """Load one archive's records into the store and commit; returns per-table counts.
+             records: DataFrame, on_error: str = "quarantine",
+             report: Callable[[dict, str], None] | None = None) -> None:
+    """Load one archive's records into the store and commit.
+
+    `report` gets (read, refused) of each entity and the attempt just before the commit.
 
     One task reads an archive, so its records are spread over all cores first.  The
     archive is read once: its records are kept (memory, then disk) for the run, and
@@ -66,12 +72,10 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     attempt = store.new_attempt()
     try:
-        counts = {
-            r["entity"]: (int(r["read"]), int(r["bad"]))
-            for r in checked.groupBy("entity").agg(
-                F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("bad")
-            ).collect()
-        }
+        def count() -> dict:
+            return {r["entity"]: (r["read"], r["bad"]) for r in checked.groupBy("entity").agg(
+                F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("bad")).collect()}
+
         outputs = {
             entity: N.normalize(checked, entity).select(
                 *S.SPECS[entity].column_names,
@@ -87,13 +91,14 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
         outputs["_unknown"] = records.where(~is_known_entity(F.col("entity"))).groupBy(
             F.col("entity").alias("name")
         ).agg(F.count(F.lit(1)).alias("records"))
-        store.write_all(outputs, epoch, load_no, attempt)
+        counts = store.write_all(outputs, epoch, load_no, attempt, beside=count)
+        if report is not None:
+            report(counts, attempt)
         store.commit(request["load_id"], load_no, epoch, attempt, request["archive"],
                      "load", "loaded")
     finally:
         checked.unpersist()
         records.unpersist()
-    return counts
 
 
 def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
@@ -110,21 +115,26 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
         load_id, archive = int(request["load_id"]), request["archive"]
         if load_id in finished:
             continue
-        counts: dict = {}
-        action, seconds = "none", None
         epoch, load_no = store.state()
+        fresh = request["update_schema"] or epoch == 0
+        begun = time.perf_counter()
+
+        def loaded(counts: dict, attempt: str) -> None:
+            seconds = time.perf_counter() - begun
+            action = "kept" if not fresh else "recreated" if epoch else "created"
+            store.log_run([
+                (run, load_id, e, "loaded", action, *counts.get(e, (0, 0)), epoch + fresh,
+                 load_no + 1, seconds, attempt) for e in S.ENTITIES])
+
         try:
             if archive == "":
                 raise RefusedLoad("refused_empty_path", f"load {load_id}: empty archive path")
             if archive not in known:
                 raise RefusedLoad("missing_archive", f"load {load_id}: no archive {archive!r}")
-            fresh = request["update_schema"] or epoch == 0
-            begun = time.perf_counter()
-            counts = load_one(spark, store, request, load_no + 1, epoch + fresh,
-                              read_archive(archive), on_error)
-            seconds = time.perf_counter() - begun
-            action = "kept" if not fresh else "recreated" if epoch else "created"
-            epoch, load_no, status = epoch + fresh, load_no + 1, "loaded"
+            store.prepare(reset=fresh)
+            load_one(spark, store, request, load_no + 1, epoch + fresh, read_archive(archive),
+                     on_error, loaded)
+            continue
         except RefusedLoad as refused:
             LOG.error("refused load request: %s", refused)
             status = refused.status
@@ -134,10 +144,11 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
                 raise
             LOG.error("load %s: unreadable archive %r", load_id, archive)
             status = "unreadable_archive"
-        store.log_run([
-            (run, load_id, e, status, action, *counts.get(e, (0, 0)), epoch, load_no, seconds)
-            for e in S.ENTITIES
-        ])
+        store.log_run([(run, load_id, e, status, "none", 0, 0, epoch, load_no, None, None)
+                       for e in S.ENTITIES])
+    for row in store.unknown_names().orderBy("load_id", F.desc("records")).limit(UNKNOWN_SHOWN).collect():
+        LOG.warning("load %s: left out %s records of %r, which is no table",
+                    row["load_id"], row["records"], row["name"])
     return run_report(store).select(
         "load_id", "table_name", "status", "read", "bad", "rows_after")
 
@@ -200,6 +211,7 @@ def load_all(spark: SparkSession, data_dir: str, store: TableStore | None = None
 
 def loaded_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     store, _ = load_all(spark, data_dir)
+    store.compact()
     return store.read(table)
 
 
@@ -261,20 +273,14 @@ def throughput(store: TableStore, load_runs: DataFrame, members: DataFrame) -> D
         (size / F.col("seconds")).alias("bytes_per_second"))
 
 
-def table_sink(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write each table's surviving rows to a table of their own, clustered by partition
-    key, and count what is read back: rows and distinct partition keys."""
+def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each table's surviving rows to its catalog table, clustered by partition key and
+    sorted by primary key, and count what is read back: rows and distinct partition keys."""
     store, _ = load_all(spark, data_dir)
-    frames = []
-    for e in S.ENTITIES:
-        path = work_dir(spark, f"table-{e}")
-        clustered(store.read(e), S.SPECS[e]).write.format(fmt).save(path)
-        frames.append(spark.read.format(fmt).load(path).agg(
-            F.lit(e).alias("table_name"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(S.SPECS[e].partition_key).alias("partition_keys"),
-        ))
-    return union_all(frames)
+    return union_all([
+        rows.agg(F.lit(e).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct(S.SPECS[e].partition_key).alias("partition_keys"))
+        for e, rows in store.publish().items()])
 
 
 def reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +290,7 @@ def reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = load_all(spark, data_dir, store_for(spark, data_dir, "reload"))
     epoch, last_load = store.state()
     before = {e: store.read(e, as_of_load=last_load) for e in S.ENTITIES}
-    last = store.journal().orderBy(F.col("_load").desc()).first()
+    last = max(store.live(), key=lambda r: r["_load"], default=None)
     if last is not None:
         rerun = {"load_id": last["load_id"], "archive": last["source"]}
         load_one(spark, store, rerun, last_load + 1, epoch,

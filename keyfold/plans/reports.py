@@ -164,38 +164,26 @@ def _lossy_columns(entity: str) -> list[tuple[str, str, object]]:
     return out
 
 
-def _norm(c: str) -> Column:
-    """Text form of a value for equality tests, NULL and NaN included."""
-    return F.coalesce(F.col(c).cast("string"), F.lit("\u0000null"))
-
-
 def latest_null_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys whose surviving row holds NULL or a sentinel where an earlier row of the
-    same key, written after the last reset, held another value."""
+    """Keys whose surviving row holds no value where an earlier row of the same key, written
+    after the last reset, held a real one.  NULL and a column's default both are no value."""
     frames = []
     for e in ("business", "user", "review", "photos", "tip"):
         s = S.SPECS[e]
         cols = _lossy_columns(e)
+
+        def real(c: str, kind: str, default: object) -> Column:
+            held = F.col(c).isNotNull()
+            return held if default is None else held & ~F.col(c).eqNullSafe(F.lit(default).cast(kind))
+
         rows = I.loaded_rows(spark, data_dir, e).where(F.col("epoch") == F.col("final_epoch"))
-        spread = rows.groupBy(*s.key).agg(
-            *[F.min(_norm(c)).alias(f"_lo_{c}") for c, _, _ in cols],
-            *[F.max(_norm(c)).alias(f"_hi_{c}") for c, _, _ in cols],
-        )
-        survivors = L.surviving_rows(spark, data_dir, e)
-        joined = survivors.join(spread, list(s.key))
-        flagged = []
-        for c, t, default in cols:
-            empty = F.col(c).isNull()
-            if default is not None:
-                empty = empty | F.col(c).eqNullSafe(F.lit(default).cast(t))
-            varied = F.col(f"_lo_{c}") != F.col(f"_hi_{c}")
-            flagged.append(F.when(empty & varied, F.lit(c)))
+        ever = rows.groupBy(*s.key).agg(*[F.max(real(*x)).alias(f"_ever_{x[0]}") for x in cols])
+        # what the surviving row lacks can only have come from an earlier one
+        lost = [F.when(F.col(f"_ever_{x[0]}") & ~real(*x), F.lit(x[0])) for x in cols]
         frames.append(
-            joined.select(
+            L.surviving_rows(spark, data_dir, e).join(ever, list(s.key)).select(
                 F.lit(e).alias("table_name"), key_text(e).alias("key_text"),
-                F.explode(F.array_compact(F.array(*flagged))).alias("column_name"),
-            )
-        )
+                F.explode(F.array_compact(F.array(*lost))).alias("column_name")))
     return L.union_all(frames)
 
 
