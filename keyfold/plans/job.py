@@ -23,19 +23,21 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold import specs as S
 from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
+from keyfold.operators.upsert import key_text, latest_per_key
 from keyfold.operators.validate import check
 from keyfold.plans.loads import union_all
 from keyfold.session import work_dir
 from keyfold.sources.archives import UnreadableArchive
-from keyfold.tables import TableStore
+from keyfold.tables import ORDER, TableStore
 
 LOG = logging.getLogger(__name__)
 #: Unknown names that the log shows; the store keeps all of them.
@@ -58,9 +60,11 @@ def ordered_requests(load_runs: DataFrame) -> list:
 
 def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoch: int,
              records: DataFrame, on_error: str = "quarantine",
-             report: Callable[[dict, str], None] | None = None) -> None:
-    """Load one archive's records into the store and commit.
+             report: Callable[[dict, str], None] | None = None,
+             positions: dict[str, Column] | None = None) -> None:
+    """Load the records of an archive, or of several, into the store and commit.
 
+    `positions` are the store's position columns, from archive, member_no and record_no.
     `report` gets (read, refused) of each entity and the attempt just before the commit.
 
     One task reads an archive, so its records are spread over all cores first.  The
@@ -71,6 +75,7 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
     checked = check(records.where(is_known_entity(F.col("entity"))), on_error=on_error)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     attempt = store.new_attempt()
+    positions = positions or {"_pos1": F.col("member_no").cast("bigint"), "_pos2": F.col("record_no")}
     try:
         def count() -> dict:
             return {r["entity"]: (r["read"], r["bad"]) for r in checked.groupBy("entity").agg(
@@ -78,10 +83,7 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
 
         outputs = {
             entity: N.normalize(checked, entity).select(
-                *S.SPECS[entity].column_names,
-                F.col("member_no").cast("bigint").alias("_pos1"),
-                F.col("record_no").alias("_pos2"),
-            )
+                *S.SPECS[entity].column_names, *[c.alias(n) for n, c in positions.items()])
             for entity in S.ENTITIES
         }
         outputs["_quarantine"] = checked.where(~F.col("valid")).select(
@@ -297,3 +299,37 @@ def reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
                  dump_reader(spark, data_dir)(last["source"]))
     after = {e: store.read(e) for e in S.ENTITIES}
     return reload_changes(before, after)
+
+
+def undone_changes(store: TableStore, load_no: int) -> DataFrame:
+    """What taking back a load changes in the tables: a row for every key whose stored row
+    differs, with the load that wrote the row that stands afterwards."""
+    store.undo(load_no)
+    loads = store.spark.createDataFrame(  # one row per load
+        sorted({(r["_load"], r["load_id"]) for r in store.live()}), "_load bigint, load_id bigint")
+    frames = []
+    for e in S.ENTITIES:
+        s = S.SPECS[e]
+        row = F.struct(*s.compared_columns)
+        before = latest_per_key(store.log(e, undone=False), s.key, ORDER).select(
+            *s.key, row.alias("_before"))
+        after = latest_per_key(store.log(e), s.key, ORDER).select(*s.key, "_load", row.alias("_after"))
+        same = reduce(lambda a, b: a & b, [
+            F.col(f"_before.{c}").eqNullSafe(F.col(f"_after.{c}")) for c in s.compared_columns])
+        gone = F.col("_after").isNull()
+        frames.append(
+            before.join(after, list(s.key), "full")
+            .where(F.col("_before").isNull() | gone | ~same)
+            .join(loads, "_load", "left")
+            .select(F.lit(e).alias("table_name"), key_text(e).alias("key_text"),
+                    F.when(gone, "removed").otherwise("restored").alias("change"), "load_id"))
+    return union_all(frames)
+
+
+def undo_load(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
+    """Run all load requests in tables of their own, take one load back (the last one, unless
+    `load_id` names another) and list what this changed."""
+    store, _ = load_all(spark, data_dir, store_for(spark, data_dir, "undo"))
+    loads = [r for r in store.live(undone=False) if load_id in (None, r["load_id"])]
+    # without any load there is nothing to take back, and no number 0
+    return undone_changes(store, max((r["_load"] for r in loads), default=0))

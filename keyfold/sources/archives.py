@@ -191,8 +191,13 @@ def _listed(listing: DataFrame) -> list[str]:
 
 def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of every archive matched by `paths` (files or globs), one task each."""
+    return listed_archives(spark, spark.read.format("binaryFile").load(paths))
+
+
+def listed_archives(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """Records of the archives whose `path` is in a listing, one task each."""
     spark.dataSource.register(ArchiveSource)
-    found = _listed(spark.read.format("binaryFile").load(paths))
+    found = _listed(listing)
     return spark.read.format(ArchiveSource.name()).option("paths", json.dumps(found)).load()
 
 

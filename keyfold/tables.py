@@ -91,6 +91,9 @@ class TableStore:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    #: Columns beside _load that say where a row comes from, and what decides the last write.
+    positions: str = "_pos1 bigint, _pos2 bigint"
+    order: tuple[str, ...] = ORDER
 
     # --- paths ---------------------------------------------------------------------
 
@@ -202,7 +205,7 @@ class TableStore:
         as_of_load reads the table as it stood after that load number; kinds names the
         kinds of load to read: 'load' for archives, 'feed' for the feed applied later;
         undone=False reads it as if no load had been taken back."""
-        return self._read_loads(table, f"{S.ddl(table)}, _pos1 bigint, _pos2 bigint",
+        return self._read_loads(table, f"{S.ddl(table)}, {self.positions}",
                                 self.live(as_of_load, kinds, undone))
 
     def read(self, table: str, as_of_load: int | None = None,
@@ -217,13 +220,13 @@ class TableStore:
         key = S.SPECS[table].key
         found = self.snapshot() if kinds == ("load",) else None
         if found is None or as_of_load is not None and as_of_load < found["_load"]:
-            return latest_per_key(self.log(table, as_of_load, kinds), key, ORDER)
+            return latest_per_key(self.log(table, as_of_load, kinds), key, self.order)
         rows = self._compacted(table, found)
         later = [r for r in self.live(as_of_load, kinds) if r["_load"] > found["_load"]]
         if not later:
             return rows
-        newer = self._read_loads(table, f"{S.ddl(table)}, _pos1 bigint, _pos2 bigint", later)
-        return latest_per_key(rows.unionByName(newer.select(*rows.columns)), key, ORDER)
+        newer = self._read_loads(table, f"{S.ddl(table)}, {self.positions}", later)
+        return latest_per_key(rows.unionByName(newer.select(*rows.columns)), key, self.order)
 
     # --- compaction --------------------------------------------------------------------
 
@@ -245,8 +248,8 @@ class TableStore:
 
     def _compacted(self, table: str, snapshot) -> DataFrame:
         path = f"{self._path(f'compact-{table}')}/_attempt={snapshot['_attempt']}"
-        order = ", ".join(f"{c} bigint" for c in ORDER)
-        return self.spark.read.schema(f"{S.ddl(table)}, {order}").format(self.fmt).load(path)
+        schema = f"{S.ddl(table)}, _load bigint, {self.positions}"
+        return self.spark.read.schema(schema).format(self.fmt).load(path)
 
     def compact(self) -> None:
         """Write the latest row of every key and the sizes of all partitions, unless this
@@ -258,7 +261,8 @@ class TableStore:
         mark = {"_attempt": attempt}
 
         def write(table: str) -> None:
-            rows = self.read_with_order(table).select(*S.SPECS[table].column_names, *ORDER)
+            places = [c.split()[0] for c in self.positions.split(",")]
+            rows = self.read_with_order(table).select(*S.SPECS[table].column_names, "_load", *places)
             clustered(rows, S.SPECS[table]).write.format(self.fmt).save(
                 f"{self._path(f'compact-{table}')}/_attempt={attempt}")
 
