@@ -103,10 +103,25 @@ def kind_ok(v: Column, kind: str) -> Column:
     raise ValueError(f"unknown kind {kind}")
 
 
+#: A string or a number of a JSON text.
+_TOKEN = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'''
+#: No valid JSON text holds this control character as it is.
+_MARK = "\x01"
+#: Begins a string that stands for a number; made of characters that texts don't use.
+_NUMBER = "\uffff#"
+
+
+def parse_with_number_text(text: Column) -> Column:
+    """A valid JSON text as VARIANT whose numbers are strings that keep how they were written,
+    for `to_json_text` to write them again."""
+    marked = F.replace(F.regexp_replace(text, _TOKEN, f"$1{_MARK}$2{_MARK}"), F.lit(_MARK * 2), F.lit(""))
+    return F.try_parse_json(
+        F.regexp_replace(marked, f"{_MARK}([^{_MARK}]++){_MARK}", f'"{_NUMBER}$1"'))
+
 
 def to_json_text(v: Column) -> Column:
     """Compact JSON text of a VARIANT value ('null' for JSON null)."""
-    return F.to_json(v)
+    return F.regexp_replace(F.to_json(v), f'"{_NUMBER}([^"]*+)"', "$1")
 
 
 def top_level_keys(doc: Column) -> Column:

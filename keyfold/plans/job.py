@@ -148,7 +148,9 @@ def run_loads(spark: SparkSession, store: TableStore, load_runs: DataFrame,
             status = "unreadable_archive"
         store.log_run([(run, load_id, e, status, "none", 0, 0, epoch, load_no, None, None)
                        for e in S.ENTITIES])
-    for row in store.unknown_names().orderBy("load_id", F.desc("records")).limit(UNKNOWN_SHOWN).collect():
+    new = [int(r["load_id"]) for r in ordered_requests(load_runs) if r["load_id"] not in finished]
+    unknown = store.unknown_names().where(F.col("load_id").isin(new)) if new else None
+    for row in unknown.orderBy("load_id", F.desc("records")).limit(UNKNOWN_SHOWN).collect() if new else ():
         LOG.warning("load %s: left out %s records of %r, which is no table",
                     row["load_id"], row["records"], row["name"])
     return run_report(store).select(

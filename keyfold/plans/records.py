@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from keyfold import specs as S
 from keyfold.functions import jsonval as J
-from keyfold.functions.flatten import with_flat_leaves
+from keyfold.functions.flatten import with_flat_leaves, with_merged_entries
 from keyfold.functions.text import entity_from_path as _entity_from_path
 from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
-from keyfold.operators.validate import DOC, MERGED
+from keyfold.operators.validate import DOC, MERGED, categories_text
 from keyfold.plans import inputs as I
 from keyfold.session import materialized
 from keyfold.sources.framing import line_defects, terminator_counts
@@ -240,7 +240,8 @@ def _business_id() -> Column:
 def flatten_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat attribute keys of every valid business record, with compact JSON values."""
     biz = _valid(spark, data_dir, "business")
-    biz = with_flat_leaves(biz, J.member(F.col(DOC), "attributes"), "_flat")
+    biz = biz.withColumn("_written", J.parse_with_number_text(F.col("json")))
+    biz = with_flat_leaves(biz, J.member(F.col("_written"), "attributes"), "_flat")
     return biz.select(*POSITION, _business_id().alias("business_id"),
                       F.explode("_flat").alias("_leaf")).select(
         *POSITION, "business_id", F.col("_leaf.flat_key").alias("flat_key"),
@@ -254,7 +255,11 @@ def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged attributes, hours and categories of each business, one row per key."""
-    biz = _valid(spark, data_dir, "business")
+    biz = _valid(spark, data_dir, "business").withColumn(
+        "_written", J.parse_with_number_text(F.col("json")))
+    biz = with_merged_entries(
+        biz.drop(MERGED), J.member(F.col("_written"), "attributes"),
+        J.member(F.col("_written"), "hours"), categories_text(F.col(DOC)), MERGED)
     return biz.select(*POSITION, _business_id().alias("business_id"),
                       F.explode(MERGED).alias("_e")).select(
         *POSITION, "business_id", F.col("_e.flat_key").alias("flat_key"),

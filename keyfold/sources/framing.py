@@ -11,11 +11,12 @@ whose text ends in '}\\n' or '}\\r\\n', so each piece is a run of consecutive li
 
 Nothing here is ever grouped by whole member: one member may hold a large share of all
 lines.  Lines are hash-partitioned by (archive, member_no, block), where a block is a
-fixed range of `block_lines` line numbers, and windows run inside a block only.  What
-a block needs from earlier blocks (the last cut, the last non-blank line, the number of
-records so far) is carried by small per-block summaries, one row per block.
-Single-line pieces - nearly all of them - leave the window as records directly; only
-lines of multi-line pieces are shuffled again to be joined.
+fixed range of `block_lines` line numbers, and windows run inside a block only.  What a
+block needs from earlier blocks (the last cut, the last non-blank line, the number of cuts
+so far) comes from plain aggregates of the lines, one row per block, and joins the block's
+lines as a row of its own before the first.  So the text is shuffled once, however many
+blocks there are; only lines of records that span lines, which are rare, are shuffled again
+to be joined.
 """
 
 from __future__ import annotations
@@ -33,17 +34,23 @@ MEMBER = ["archive", "member_no"]
 BLOCK = MEMBER + ["blk"]
 
 
-def _carry(summary: DataFrame) -> DataFrame:
-    """Per block: last cut and last non-blank line of all earlier blocks, member end."""
+def _carry(flags: DataFrame, block_lines: int) -> DataFrame:
+    """One row per block, placed before its first line: last cut, last non-blank line and
+    number of cuts of all earlier blocks, and the member's last line."""
+    summary = flags.groupBy(*BLOCK).agg(
+        F.max("cut_line").alias("cut_line"), F.max("text_line").alias("text_line"),
+        F.sum("cuts").alias("cuts"), F.max("line_no").alias("last_line"))
     before = Window.partitionBy(*MEMBER).orderBy("blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     whole = Window.partitionBy(*MEMBER)
     return summary.select(
         *BLOCK,
-        F.max("blk_last_cut").over(before).alias("prev_cut"),
-        F.max("blk_last_nb").over(before).alias("prev_nb"),
-        F.max("blk_last_line").over(whole).alias("member_last"),
+        (F.col("blk") * block_lines).alias("line_no"),
+        F.max("cut_line").over(before).alias("cut_line"),
+        F.max("text_line").over(before).alias("text_line"),
+        F.sum("cuts").over(before).alias("cuts"),
+        F.max("last_line").over(whole).alias("member_last"),
     )
 
 
@@ -54,65 +61,34 @@ def line_pieces(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     (line ends in '}' plus terminator), kept_end (closes a piece that survives
     trimming) and record_no (on kept_end lines).
     """
-    base = lines.select(
+    cut = F.col("text").rlike(_CUT)
+    flags = lines.select(
         "archive", "member_no", "member", "line_no", "text",
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("blk"),
-        F.col("text").rlike(_CUT).alias("cut"),
-        (~is_blank(F.col("text"))).alias("nb"),
+        F.when(cut, F.col("line_no")).alias("cut_line"),
+        F.when(~is_blank(F.col("text")), F.col("line_no")).alias("text_line"),
+        cut.cast("long").alias("cuts"),
     )
-    summary = base.groupBy(*BLOCK).agg(
-        F.max(F.when(F.col("cut"), F.col("line_no"))).alias("blk_last_cut"),
-        F.max(F.when(F.col("nb"), F.col("line_no"))).alias("blk_last_nb"),
-        F.max("line_no").alias("blk_last_line"),
-    )
-    carried = base.join(_carry(summary), BLOCK)
+    rows = flags.unionByName(_carry(flags, block_lines), allowMissingColumns=True)
 
     w = Window.partitionBy(*BLOCK).orderBy("line_no")
     upto_prev = w.rowsBetween(Window.unboundedPreceding, -1)
     upto_here = w.rowsBetween(Window.unboundedPreceding, 0)
-    ann = carried.select(
-        "archive", "member_no", "member", "line_no", "text", "blk", "cut",
-        F.coalesce(
-            F.max(F.when(F.col("cut"), F.col("line_no"))).over(upto_prev),
-            F.col("prev_cut"), F.lit(0),
-        ).alias("last_cut_before"),
-        F.coalesce(
-            F.max(F.when(F.col("nb"), F.col("line_no"))).over(upto_here),
-            F.col("prev_nb"), F.lit(0),
-        ).alias("last_nb"),
-        "member_last",
-    )
-    ann = ann.select(
-        "archive", "member_no", "member", "line_no", "text", "blk", "cut",
-        (F.col("last_cut_before") + 1).alias("piece_start"),
-        (F.col("cut") | (F.col("line_no") == F.col("member_last"))).alias("is_end"),
-        "last_nb", "last_cut_before",
-    ).withColumn(
-        "kept_end", F.col("is_end") & (F.col("last_nb") > F.col("last_cut_before"))
-    ).withColumn(
-        "rank_in_blk", F.sum(F.col("kept_end").cast("long")).over(upto_here)
-    )
-
-    kept_before = (
-        ann.groupBy(*BLOCK)
-        .agg(F.max("rank_in_blk").alias("blk_kept"))
-        .select(
-            *BLOCK,
-            F.coalesce(
-                F.sum("blk_kept").over(
-                    Window.partitionBy(*MEMBER).orderBy("blk").rowsBetween(
-                        Window.unboundedPreceding, -1
-                    )
-                ),
-                F.lit(0),
-            ).alias("kept_before"),
-        )
-    )
-    return ann.join(kept_before, BLOCK).select(
-        "archive", "member_no", "member", "line_no", "text", "cut", "piece_start",
-        "is_end", "kept_end",
-        F.when(F.col("kept_end"), F.col("kept_before") + F.col("rank_in_blk"))
-        .cast("bigint").alias("record_no"),
+    cut = F.col("cuts") == 1
+    is_end = cut | (F.col("line_no") == F.col("last"))
+    # a cut line holds a brace, so only a member's unfinished end can be blank
+    kept_end = cut | (is_end & (F.col("last_text") > F.col("last_cut")))
+    return rows.select(
+        "archive", "member_no", "member", "line_no", "text", "cuts",
+        F.coalesce(F.max("cut_line").over(upto_prev), F.lit(0)).alias("last_cut"),
+        F.coalesce(F.max("text_line").over(upto_here), F.lit(0)).alias("last_text"),
+        F.sum("cuts").over(upto_here).alias("number"),
+        F.max("member_last").over(upto_here).alias("last"),
+    ).where(F.col("text").isNotNull()).select(
+        "archive", "member_no", "member", "line_no", "text", cut.alias("cut"),
+        (F.col("last_cut") + 1).alias("piece_start"), is_end.alias("is_end"),
+        kept_end.alias("kept_end"),
+        F.when(kept_end, F.col("number") + (~cut).cast("long")).alias("record_no"),
     )
 
 
