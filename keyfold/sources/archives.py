@@ -1,8 +1,7 @@
 """Reading gzip tar archives of JSON-lines members on executors, without extracting.
 
-`ArchiveSource` is a Spark data source: every archive is an input partition, so each has a
-task of its own without any shuffle, and streams through `tarfile` in stream mode (archives
-larger than 2 GiB are fine).  `landed_archives` gives the archives that land in a folder as
+Every archive is placed in a partition of its own, so each has its own task, and streams
+through `tarfile` in stream mode (archives larger than 2 GiB are fine).  `landed_archives` gives the archives that land in a folder as
 a stream; Spark's checkpoint remembers which were read.  Members are cut into records as they stream: after every '}' followed by
 LF or CRLF, with the final unterminated piece kept, pieces trimmed of U+0000-U+0020 and
 empty ones dropped.  Bytes are decoded incrementally, so a character split across read
@@ -16,7 +15,6 @@ from __future__ import annotations
 
 import codecs
 import gzip
-import json
 import os
 import re
 import sys
@@ -27,7 +25,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import functions as F
 
 # The reader runs in executors' Python workers; it only needs the standard library and
 # pyarrow, so it travels with the job by value and the package need not be installed
@@ -152,41 +150,17 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-class ArchiveReader(DataSourceReader):
-    def __init__(self, paths: list[str]):
-        self.paths = paths
-
-    def partitions(self) -> list[InputPartition]:
-        return [InputPartition(path) for path in self.paths]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        for record in archive_records(partition.value):
-            rows.append(record)
-            if len(rows) >= BATCH_ROWS:
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            rows: list[tuple] = []
+            for record in archive_records(path):
+                rows.append(record)
+                if len(rows) >= BATCH_ROWS:
+                    yield _batch(rows)
+                    rows = []
+            if rows:
                 yield _batch(rows)
-                rows = []
-        if rows:
-            yield _batch(rows)
-
-
-class ArchiveSource(DataSource):
-    """Records of gzip tar archives; the option `paths` is a JSON list of files."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "record_archives"
-
-    def schema(self) -> str:
-        return RECORD_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return ArchiveReader(json.loads(self.options["paths"]))
-
-
-def _listed(listing: DataFrame) -> list[str]:
-    """The paths of a binaryFile listing, one row per archive; their bodies stay unread."""
-    return sorted(r["path"] for r in listing.select("path").collect())
 
 
 def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -195,10 +169,13 @@ def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def listed_archives(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """Records of the archives whose `path` is in a listing, one task each."""
-    spark.dataSource.register(ArchiveSource)
-    found = _listed(listing)
-    return spark.read.format(ArchiveSource.name()).option("paths", json.dumps(found)).load()
+    """Records of the archives whose `path` is in a listing, one task each.
+
+    The driver reads the paths only, one row per archive."""
+    found = sorted(r["path"] for r in listing.select("path").collect())
+    places = spark.createDataFrame(list(enumerate(found)), "place int, path string")
+    return places.repartitionById(max(1, len(found)), F.col("place")).select("path").mapInArrow(
+        _scan, RECORD_SCHEMA)
 
 
 def landed_archives(spark: SparkSession, folder: str, per_batch: int = 8) -> DataFrame:
