@@ -77,10 +77,9 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
     attempt = store.new_attempt()
     positions = positions or {"_pos1": F.col("member_no").cast("bigint"), "_pos2": F.col("record_no")}
     try:
-        def count() -> dict:
-            return {r["entity"]: (r["read"], r["bad"]) for r in checked.groupBy("entity").agg(
-                F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("bad")).collect()}
-
+        # before the writes: an unreadable archive fails here, in one job
+        counts = {r["entity"]: (r["read"], r["bad"]) for r in checked.groupBy("entity").agg(
+            F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("bad")).collect()}
         outputs = {
             entity: N.normalize(checked, entity).select(
                 *S.SPECS[entity].column_names, *[c.alias(n) for n, c in positions.items()])
@@ -93,7 +92,7 @@ def load_one(spark: SparkSession, store: TableStore, request, load_no: int, epoc
         outputs["_unknown"] = records.where(~is_known_entity(F.col("entity"))).groupBy(
             F.col("entity").alias("name")
         ).agg(F.count(F.lit(1)).alias("records"))
-        counts = store.write_all(outputs, epoch, load_no, attempt, beside=count)
+        store.write_all(outputs, epoch, load_no, attempt)
         if report is not None:
             report(counts, attempt)
         store.commit(request["load_id"], load_no, epoch, attempt, request["archive"],
