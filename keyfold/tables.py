@@ -35,7 +35,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -165,26 +164,23 @@ class TableStore:
         out.write.mode("errorifexists").format(self.fmt).save(path)
 
     def write_all(self, outputs: dict[str, DataFrame], epoch: int, load_no: int,
-                  attempt: str, beside: Callable[[], object] | None = None):
+                  attempt: str) -> None:
         """Write several tables of one load as concurrent Spark jobs, with a sketch of the
         partition keys of those that are keyed tables.
 
         The writes are independent (each reads the same persisted input), so they run
-        side by side instead of one after another, and `beside` with them; its result is
-        returned.  The load is committed only after all have finished, and any failure is
-        raised."""
+        side by side instead of one after another.  The load is committed only after all
+        have finished, and any failure is raised."""
         keyed = {t: rows for t, rows in outputs.items() if t in S.SPECS}
         if keyed:
             outputs = {**outputs, "_sketches": key_sketches(keyed)}
-        with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
-            result = pool.submit(beside) if beside else None
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             futures = [
                 pool.submit(self.write_rows, name, df, epoch, load_no, attempt)
                 for name, df in outputs.items()
             ]
             for f in futures:
                 f.result()
-            return result and result.result()
 
     # --- reads -----------------------------------------------------------------------
 
