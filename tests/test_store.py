@@ -1,5 +1,6 @@
 """Stored tables after crashes, compaction and undone loads; archives that land; influence."""
 
+import datetime as dt
 import io
 import itertools
 import os
@@ -11,7 +12,7 @@ from brute import frame
 from test_load_sequence import A, B, RUNS, _t, _users, _write
 
 from keyfold.operators.upsert import latest_per_key
-from keyfold.plans import job
+from keyfold.plans import job, loads
 from keyfold.plans.network import influence
 from keyfold.sources import archives, framing
 from keyfold.streaming.archives import dated_store, follow, surviving_records
@@ -167,3 +168,17 @@ def test_influence_solves_its_equation(spark):
     assert [(found[u]["links_out"], found[u]["links_in"]) for u in names] == list(
         zip(out, links.sum(axis=1)))
     assert influence(spark.createDataFrame([], "user_id string, friends string")).count() == 0
+
+
+def test_many_requests_are_written_together(spark, tmp_path, monkeypatch):
+    runs = [RUNS[0]] + [(10 + i, (A, B)[i % 2][0], dt.datetime(2026, 4, 1 + i), i == 5) for i in range(12)]
+    writes = []
+    real = TableStore.write_loads
+    monkeypatch.setattr(TableStore, "write_loads", lambda *args: (writes.append(1), real(*args)))
+    folder = _write(tmp_path, runs)
+    store, report = job.load_all(spark, folder)
+    assert len(writes) == 1
+    assert {r["load_id"]: r["_load"] for r in store.journal().collect()} == {
+        r[0]: i for i, r in enumerate(runs, start=1)}
+    want = loads.load_report(spark, folder).select(*report.columns)
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, want.collect()))
