@@ -19,6 +19,7 @@ The stream's load number is kept in the journal, fixed for the life of one check
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfold import specs as S
 from keyfold.functions.text import is_known_entity, untag
 from keyfold.operators import normalize as N
-from keyfold.operators.upsert import clock_micros
+from keyfold.operators.upsert import clock_micros, key_text, latest_per_key
 from keyfold.operators.validate import check
 from keyfold.tables import TableStore
 
@@ -59,11 +60,12 @@ def stream_load_number(store: TableStore, checkpoint: str) -> tuple[int, int]:
 def batch_writer(store: TableStore, checkpoint: str,
                  order: Sequence[str] = ("arrived_at", "seq_no"),
                  position: str = "seq_no",
-                 on_error: str = "quarantine") -> Callable[[DataFrame, int], None]:
+                 on_error: str = "quarantine", keep: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function: route, check and write all six tables per batch.
 
     `order` names the two columns that order lines in the stream; `position` is the
-    column kept as the record position (and seeds the generated ids).
+    column kept as the record position (and seeds the generated ids).  The columns `keep`
+    of the lines are stored with the rows, under their names after an underscore.
     """
     load_no, epoch = stream_load_number(store, checkpoint)
 
@@ -83,11 +85,12 @@ def batch_writer(store: TableStore, checkpoint: str,
             checked = check(routed, json_col="payload", on_error=on_error)
             checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
             attempt = store.new_attempt()
-            keep = tuple(dict.fromkeys([position, *order]))
+            held = tuple(dict.fromkeys([position, *order, *keep]))
             outputs = {
-                entity: N.normalize(checked, entity, keep=keep).select(
+                entity: N.normalize(checked, entity, keep=held).select(
                     *S.SPECS[entity].column_names,
                     pos(order[0]).alias("_pos1"), pos(order[1]).alias("_pos2"),
+                    *[F.col(c).alias(f"_{c}") for c in keep],
                 )
                 for entity in S.ENTITIES
             }
@@ -127,17 +130,17 @@ def start(spark: SparkSession, source: DataFrame,
 
 def ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
            schema: str = FEED_SCHEMA, order: Sequence[str] = ("arrived_at", "seq_no"),
-           position: str = "seq_no", max_files_per_trigger: int = 1) -> None:
+           position: str = "seq_no", max_files_per_trigger: int = 1,
+           keep: Sequence[str] = ()) -> None:
     """Drain the landing folder into the store and stop at the end of the input."""
     source = feed_source(spark, landing_dir, schema, max_files_per_trigger)
-    query = start(spark, source, batch_writer(store, checkpoint, order, position), checkpoint)
+    writer = batch_writer(store, checkpoint, order, position, keep=keep)
+    query = start(spark, source, writer, checkpoint)
     query.awaitTermination()
 
 
 def surviving_positions(store: TableStore) -> DataFrame:
     """Per table and surviving key: key text and the position of the surviving line."""
-    from keyfold.operators.upsert import key_text
-
     frames = []
     for e in S.ENTITIES:
         frames.append(store.read_with_order(e).select(
@@ -148,3 +151,42 @@ def surviving_positions(store: TableStore) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- archives as line streams -----------------------------------------------------------
+
+#: Files of about the size of a write task that one micro-batch takes for each core.
+FILES_PER_CORE = 2
+
+
+def land_archives(records: DataFrame, landing_dir: str) -> None:
+    """Land the records of archives as tagged lines, in the order of archive and record."""
+    line = F.concat("entity", F.lit(":"), "json").alias("line")
+    records.where(is_known_entity(F.col("entity"))).select(
+        "archive", "member_no", "record_no", line,
+    ).orderBy("archive", "member_no", "record_no").write.parquet(landing_dir)
+
+
+def archive_store(spark: SparkSession, root: str) -> TableStore:
+    """A store whose rows say from which archive they come."""
+    return TableStore(spark, root, positions="_pos1 bigint, _pos2 bigint, _archive string")
+
+
+def ingest_archives(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str) -> None:
+    """Drain landed archives into an `archive_store`.  One stream carries all of them, as
+    micro-batches cost the same for small archives as for large ones."""
+    ingest(spark, landing_dir, store, checkpoint,
+           schema="archive string, member_no int, record_no bigint, line string",
+           order=("member_no", "record_no"), position="record_no", keep=("archive",),
+           max_files_per_trigger=FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def archive_positions(store: TableStore) -> DataFrame:
+    """Per archive, table and key that survives when each archive has tables of its own: key
+    text and the position of the surviving record."""
+    return reduce(DataFrame.unionByName, [
+        latest_per_key(store.log(e), ("_archive", *S.SPECS[e].key), store.order).select(
+            F.col("_archive").alias("archive"), F.lit(e).alias("table_name"),
+            key_text(e).alias("key_text"), F.col("_pos1").cast("int").alias("member_no"),
+            F.col("_pos2").alias("record_no"))
+        for e in S.ENTITIES])
