@@ -108,8 +108,8 @@ def batch_writer(store: TableStore, checkpoint: str,
                 F.col("tag").isNotNull() & ~is_known_entity(F.col("tag"))
             ).groupBy(F.col("tag").alias("name")).agg(F.count(F.lit(1)).alias("records"))
             store.write_all(outputs, epoch, load_no, attempt)
-            store.commit(batch_id, load_no, epoch, attempt, f"stream:{checkpoint}", "load",
-                         "batch")
+            store.commit((batch_id, load_no, epoch, attempt, f"stream:{checkpoint}", "load",
+                          "batch"))
         finally:
             lines.unpersist()
             if checked is not None:

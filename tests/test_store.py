@@ -182,3 +182,12 @@ def test_many_requests_are_written_together(spark, tmp_path, monkeypatch):
         r[0]: i for i, r in enumerate(runs, start=1)}
     want = loads.load_report(spark, folder).select(*report.columns)
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_files_and_commits_do_not_grow_with_the_loads(spark, tmp_path):
+    runs = [RUNS[0]] + [(10 + i, (A, B)[i % 2][0], dt.datetime(2026, 4, 1 + i), False) for i in range(19)]
+    store, _ = job.load_all(spark, _write(tmp_path, runs))
+    assert store.journal().count() == len(runs)
+    assert len(store.journal().inputFiles()) == 1
+    assert len(spark.read.parquet(store.root + "/user").inputFiles()) < len(runs)
+    assert _users(store.read("user")) == [("u1", "a1" if runs[-1][1] == A[0] else "b1"), ("u2", "a2")]
