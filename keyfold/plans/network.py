@@ -37,6 +37,7 @@ def influence(users: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    users = kept(users.select("user_id", "friends"), "friends-lists")
     links = kept(friend_links(users), "friend-links")
     out = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("links_out"))
     into = links.groupBy(F.col("friend").alias("user_id")).agg(F.count(F.lit(1)).alias("links_in"))
