@@ -15,7 +15,7 @@ from keyfold.functions.flatten import with_flat_leaves, with_merged_entries
 from keyfold.functions.text import entity_from_path as _entity_from_path
 from keyfold.functions.text import is_known_entity
 from keyfold.operators import normalize as N
-from keyfold.operators.validate import DOC, MERGED, categories_text
+from keyfold.operators.validate import DOC, MERGED, categories_text, parse
 from keyfold.plans import inputs as I
 from keyfold.session import materialized
 from keyfold.sources.framing import line_defects, terminator_counts
@@ -189,10 +189,11 @@ def unknown_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unexpected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys that an entity's declared schema does not know."""
-    dump = I.checked_dump(spark, data_dir).where(F.col("_single_object")).select(
+    # only what is one object has a document; the checks of its fields play no part
+    dump = parse(I.dump_records(spark, data_dir).where(is_known_entity(F.col("entity")))).select(
         F.lit("dump").alias("source"), "entity", DOC
     )
-    feed = I.checked_feed(spark, data_dir).where(F.col("_single_object")).select(
+    feed = parse(I.routed_feed(spark, data_dir), json_col="payload").select(
         F.lit("feed").alias("source"), "entity", DOC
     )
     declared = F.lit(None).cast("array<string>")

@@ -225,3 +225,8 @@ def test_estimates_and_quantiles_are_close(spark, folder, world):
     for table, q, size in checks.partition_size_quantiles(spark, folder).collect():
         sizes = sorted(n for n, _ in keys[table].values())
         assert size == sizes[max(0, -int(-q * len(sizes) // 1) - 1)]
+
+
+def test_checked_records_are_parsed_where_they_are_read(spark, folder):
+    stored = set(records.I.dump_records(spark, folder).inputFiles())
+    assert set(records.I.checked_dump(spark, folder).inputFiles()) == stored
