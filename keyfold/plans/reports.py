@@ -176,14 +176,19 @@ def latest_null_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
             held = F.col(c).isNotNull()
             return held if default is None else held & ~F.col(c).eqNullSafe(F.lit(default).cast(kind))
 
-        rows = I.loaded_rows(spark, data_dir, e).where(F.col("epoch") == F.col("final_epoch"))
-        ever = rows.groupBy(*s.key).agg(*[F.max(real(*x)).alias(f"_ever_{x[0]}") for x in cols])
+        # a bit for each column that holds a real value, so that no other values are shuffled
+        held = reduce(lambda a, b: a.bitwiseOR(b), [
+            F.when(real(*x), F.lit(1 << i)).otherwise(0) for i, x in enumerate(cols)])
+        found = I.loaded_rows(spark, data_dir, e).where(F.col("epoch") == F.col("final_epoch")).select(
+            *s.key, *L.ORDER, held.alias("_held")).groupBy(*s.key).agg(
+            F.max_by("_held", F.struct(*L.ORDER)).alias("_last"), F.bit_or("_held").alias("_ever"))
         # what the surviving row lacks can only have come from an earlier one
-        lost = [F.when(F.col(f"_ever_{x[0]}") & ~real(*x), F.lit(x[0])) for x in cols]
-        frames.append(
-            L.surviving_rows(spark, data_dir, e).join(ever, list(s.key)).select(
-                F.lit(e).alias("table_name"), key_text(e).alias("key_text"),
-                F.explode(F.array_compact(F.array(*lost))).alias("column_name")))
+        lost = F.col("_ever").bitwiseAND(F.bitwise_not("_last"))
+        frames.append(found.where(lost != 0).select(
+            F.lit(e).alias("table_name"), key_text(e).alias("key_text"),
+            F.explode(F.array_compact(F.array(*[
+                F.when(lost.bitwiseAND(F.lit(1 << i)) != 0, F.lit(x[0])) for i, x in enumerate(cols)
+            ]))).alias("column_name")))
     return L.union_all(frames)
 
 

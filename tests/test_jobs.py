@@ -230,3 +230,8 @@ def test_estimates_and_quantiles_are_close(spark, folder, world):
 def test_checked_records_are_parsed_where_they_are_read(spark, folder):
     stored = set(records.I.dump_records(spark, folder).inputFiles())
     assert set(records.I.checked_dump(spark, folder).inputFiles()) == stored
+
+
+def test_lost_values_are_found_in_one_read_of_each_table(spark, folder):
+    plan = reports.latest_null_overwrites(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in x and "spans_lines" in x for x in plan.splitlines()) == 5
