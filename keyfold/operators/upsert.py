@@ -33,6 +33,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def row_digest(entity: str) -> Column:
+    """A digest of a row's values, generated ids excluded: 32 bytes that are the same only for
+    equal rows (NaN equals NaN, and 0.0 equals -0.0), to compare rows without moving them."""
+    s = S.SPECS[entity]
+    kinds = dict(s.columns)
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if kinds[c] == "double" else F.col(c)
+              for c in s.compared_columns]  # -0.0 + 0.0 is 0.0
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def row_bytes(entity: str) -> Column:
     """Logical size of a row: UTF-8 bytes of non-NULL strings, 8 per non-NULL number,
     1 per non-NULL boolean (generated ids included)."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold import specs as S
-from keyfold.operators.upsert import key_text, latest_per_key
+from keyfold.operators.upsert import key_text, latest_per_key, row_digest
 from keyfold.plans import inputs as I
 
 ORDER = ("seq", "member_no", "record_no")
@@ -70,18 +70,14 @@ def refused_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_changes(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Per loaded run: keys it wrote that were new, replaced or unchanged."""
-    s = S.SPECS[entity]
-    rows = I.loaded_rows(spark, data_dir, entity)
-    written = latest_per_key(rows, (*s.key, "seq"), ("member_no", "record_no"))
-    cols = s.compared_columns
-    prev = Window.partitionBy(*s.key, "epoch").orderBy("seq")
-    written = written.withColumn("_row", F.struct(*cols)).withColumn(
-        "_prev", F.lag("_row").over(prev)
-    )
-    same = reduce(
-        lambda a, b: a & b,
-        [F.col(f"_row.{c}").eqNullSafe(F.col(f"_prev.{c}")) for c in cols],
-    )
+    key = S.SPECS[entity].key
+    # keys and digests are shuffled, not the rows
+    rows = I.loaded_rows(spark, data_dir, entity).select(
+        *key, "epoch", "seq", "member_no", "record_no", row_digest(entity).alias("_row"))
+    written = latest_per_key(rows, (*key, "seq"), ("member_no", "record_no"))
+    prev = Window.partitionBy(*key, "epoch").orderBy("seq")
+    written = written.withColumn("_prev", F.lag("_row").over(prev))
+    same = F.col("_row") == F.col("_prev")
     return written.groupBy("seq").agg(
         F.count_if(F.col("_prev").isNull()).alias("new_keys"),
         F.count_if(F.col("_prev").isNotNull() & ~same).alias("replaced"),

@@ -3,15 +3,18 @@
 import datetime as dt
 import io
 import itertools
+import math
 import os
 import tarfile
 
 import numpy as np
 import pytest
 from brute import frame
+from pyspark.sql import functions as F
 from test_load_sequence import A, B, RUNS, _t, _users, _write
 
-from keyfold.operators.upsert import latest_per_key
+from keyfold import specs as S
+from keyfold.operators.upsert import latest_per_key, row_digest
 from keyfold.plans import job, loads
 from keyfold.plans.network import influence
 from keyfold.sources import archives, framing
@@ -105,6 +108,18 @@ def test_undone_loads_leave_the_tables_of_the_others(spark, tmp_path):
     assert _users(store.read("user")) == []
 
 
+def test_digests_differ_just_where_rows_do(spark):
+    def digest(name, stars):
+        row = spark.range(1).select(*[
+            {"name": F.lit(name), "average_stars": F.lit(stars)}.get(c, F.lit(None)).cast(t).alias(c)
+            for c, t in S.USER.columns])
+        return bytes(row.select(row_digest("user")).first()[0])
+
+    assert digest("a", 0.0) == digest("a", -0.0) and digest("a", math.nan) == digest("a", math.nan)
+    others = [(None, 0.0), ("null", 0.0), ("", 0.0), ("NaN", None), (None, math.nan), (None, None), ("a", 5e-324)]
+    assert len({digest(*x) for x in [*others, ("a", 0.0)]}) == len(others) + 1
+
+
 def test_every_archive_has_a_task_of_its_own(spark, tmp_path):
     for i in range(16):
         write_archive(tmp_path / f"{i}.tar.gz", [(f"u{i}", "n")] * (i + 1))
