@@ -411,13 +411,13 @@ def reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store, _ = load_all(spark, data_dir, store_for(spark, data_dir, "reload"))
     epoch, last_load = store.state()
-    before = {e: store.read(e, as_of_load=last_load) for e in S.ENTITIES}
+    before = {e: store.versions(e, as_of_load=last_load) for e in S.ENTITIES}
     last = max(store.live(), key=lambda r: r["_load"], default=None)
     if last is not None:
-        rerun = {"load_id": last["load_id"], "archive": last["source"]}
-        load_one(spark, store, rerun, last_load + 1, epoch,
-                 dump_reader(spark, data_dir)([last["source"]]))
-    after = {e: store.read(e) for e in S.ENTITIES}
+        again = Load(0, last["load_id"], last["source"], last_load + 1, epoch, "kept", store.new_attempt())
+        load_together(spark, store, [again], dump_reader(spark, data_dir)([again.archive]), stored=True)
+        store.commit((again.load_id, again.number, epoch, again.attempt, again.archive, "load", "loaded"))
+    after = {e: store.versions(e) for e in S.ENTITIES}
     return reload_changes(before, after)
 
 
